@@ -1,0 +1,22 @@
+"""Join helpers that keep broadcasts behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables with at most this many rows are shipped to every task instead
+# of being shuffled; larger ones go through a shuffled join.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+
+    The check is a bounded count (it stops after ``max_rows + 1`` rows), so
+    it costs one scan of the small side and never a scan of a large one.
+    Beyond the bound the frame is returned unmarked and Spark plans a shuffled
+    join, with adaptive execution splitting skewed partitions.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
