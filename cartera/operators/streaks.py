@@ -212,13 +212,15 @@ def period_grid(rachas: DataFrame) -> DataFrame:
     return calendar_grid(spans, calendar).select(ID, PERIOD)
 
 
-_W = Window.partitionBy(ID).orderBy(PERIOD)
+def _by_period():
+    """A customer's periods in date order."""
+    return Window.partitionBy(ID).orderBy(PERIOD)
 
 
 def level_changes(history: DataFrame) -> DataFrame:
     """Previous period's level and whether the level continues (1) or
     changes (0); the first period continues."""
-    prev = F.lag("nivel", 1).over(_W)
+    prev = F.lag("nivel", 1).over(_by_period())
     return history.select(ID, PERIOD, "nivel", prev.alias("nivel_anterior")).withColumn(
         "continua", continues_run("nivel", "nivel_anterior")
     )
@@ -228,12 +230,12 @@ def run_labels(history: DataFrame) -> DataFrame:
     """1-based position of each period and a 0-based run number that rises by
     one exactly where the level changes (gaps and islands)."""
     changes = level_changes(history)
-    running = _W.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = _by_period().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return changes.select(
         ID,
         PERIOD,
         "nivel",
-        F.row_number().over(_W).cast("bigint").alias("posicion"),
+        F.row_number().over(_by_period()).cast("bigint").alias("posicion"),
         F.sum(1 - F.col("continua")).over(running).cast("bigint").alias("id_racha"),
     )
 
