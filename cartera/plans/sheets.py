@@ -78,9 +78,10 @@ def _type_sql(c: str) -> str:
     return f"""SELECT '{c}' AS columna, CASE
     WHEN count({x}) = 0 THEN 'string'
     WHEN bool_or(starts_with({x}, '0')) AND bool_and(length({x}) BETWEEN 17 AND 19) THEN 'string'
-    WHEN bool_and(regexp_full_match({x}, '[+-]?[0-9]+') AND try_cast({x} AS BIGINT) IS NOT NULL) THEN 'bigint'
-    WHEN bool_and(regexp_full_match({x}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
-                  AND length(regexp_extract({x}, '^[+-]?([0-9]*)', 1)) <= 15) THEN 'decimal(20,5)'
+    WHEN bool_and(CASE WHEN {x} IS NOT NULL THEN
+                  regexp_full_match({x}, '[+-]?[0-9]+') AND try_cast({x} AS BIGINT) IS NOT NULL END) THEN 'bigint'
+    WHEN bool_and(CASE WHEN {x} IS NOT NULL THEN regexp_full_match({x}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+                  AND length(regexp_extract({x}, '^[+-]?([0-9]*)', 1)) <= 15 END) THEN 'decimal(20,5)'
     ELSE 'string' END AS tipo FROM {RAW_SHEET}"""
 
 

@@ -13,17 +13,37 @@ import duckdb
 TABLES = ["clientes", "transacciones", "categorias_consumo", "rachas", "retiros", "tarjetas_crudas"]
 
 
-def duck_rows(folder: str, sql: str, tables=TABLES):
+# DuckDB type names of the Spark types the jobs return.
+SPARK_TO_DUCK = {
+    "bigint": "BIGINT", "int": "INTEGER", "string": "VARCHAR", "date": "DATE", "double": "DOUBLE",
+    "boolean": "BOOLEAN",
+}
+
+
+def duck_type(spark_type: str) -> str:
+    return SPARK_TO_DUCK.get(spark_type, spark_type.upper())
+
+
+def _connect(folder: str, tables=TABLES):
     con = duckdb.connect()
     for t in tables:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
+    return con
+
+
+def duck_rows(folder: str, sql: str, tables=TABLES):
+    cur = _connect(folder, tables).execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 
 
+def duck_types(folder: str, sql: str, tables=TABLES) -> list[str]:
+    rel = _connect(folder, tables).sql(sql)
+    return [str(t) for t in rel.types]
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
@@ -54,4 +74,6 @@ def assert_same_rows(df, expected_rows, columns=None):
 def assert_matches_sql(df, folder: str, sql: str):
     cols, rows = duck_rows(folder, sql)
     assert df.columns == cols, (df.columns, cols)
+    got_types = [duck_type(f.dataType.simpleString()) for f in df.schema.fields]
+    assert got_types == duck_types(folder, sql), (got_types, duck_types(folder, sql))
     assert_same_rows(df, rows)
