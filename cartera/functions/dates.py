@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A date as yyyy-MM-dd, optionally followed by one space and HH:mm:ss.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# A date as yyyy-MM-dd, optionally followed by one space and HH:mm:ss; the
+# bracketed part is optional.  Parsing is strict: padding, other separators,
+# single-digit fields and impossible dates or times do not match.
+ISO_DATE_FORMAT = "yyyy-MM-dd[ HH:mm:ss]"
 
 
 def parse_date(col: Column | str) -> Column:
@@ -17,10 +19,4 @@ def parse_date(col: Column | str) -> Column:
     ``2023-02-30`` or an invalid time -- gives NULL instead of an error.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(
-        c.rlike(ISO_DATE_PATTERN),
-        F.coalesce(
-            F.try_to_date(c, "yyyy-MM-dd"),
-            F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss"))),
-        ),
-    )
+    return F.to_date(F.try_to_timestamp(c, F.lit(ISO_DATE_FORMAT)))
