@@ -289,3 +289,14 @@ def longest_streak(
     keeps customers who never left through the last calendar date.
     """
     return longest_from_history(complete_history(rachas, retiros, as_of, keep_active))
+
+
+def level_transitions(history: DataFrame) -> DataFrame:
+    """Moves between levels from one period to the next, over all histories:
+    (nivel_desde, nivel_hasta) with the number of moves and of customers making
+    them; staying at a level counts as a move to itself."""
+    changes = level_changes(history).where(F.col("nivel_anterior").isNotNull())
+    return changes.groupBy(F.col("nivel_anterior").alias("nivel_desde"), F.col("nivel").alias("nivel_hasta")).agg(
+        F.count(F.lit(1)).alias("transiciones"),
+        F.count_distinct(ID).alias("clientes"),
+    )

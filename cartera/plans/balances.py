@@ -59,6 +59,11 @@ def run_labels(spark: SparkSession, folder: str) -> DataFrame:
     return streaks.run_labels(streaks.complete_history(*_inputs(spark, folder)))
 
 
+def level_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Period-to-period level moves over all departed customers' histories."""
+    return streaks.level_transitions(streaks.complete_history(*_inputs(spark, folder)))
+
+
 def balance_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct readable cut-off dates: the periods of every history."""
     return streaks.balance_calendar(read_table(spark, folder, "rachas"))
@@ -177,3 +182,7 @@ FROM (SELECT DISTINCT identificacion FROM rachas WHERE identificacion IS NOT NUL
 PARSE_CUTOFF_DATES_SQL = f"""
 SELECT identificacion, corte_mes AS corte_mes_texto, {parse_date_sql('corte_mes')} AS corte_mes, saldo
 FROM rachas"""
+LEVEL_TRANSITIONS_SQL = f"""WITH {_base_ctes()}
+SELECT nivel_anterior AS nivel_desde, nivel AS nivel_hasta, count(*) AS transiciones,
+       count(DISTINCT identificacion) AS clientes
+FROM chg WHERE nivel_anterior IS NOT NULL GROUP BY ALL"""

@@ -47,6 +47,12 @@ def top_categories_rank_at_least(spark: SparkSession, folder: str, n: int = 3) -
     return top_categories(spark, folder, n=n, op=">=")
 
 
+def top_categories_by_amount(spark: SparkSession, folder: str, n: int = 2, op: str = "<=") -> DataFrame:
+    """Each customer's ``n`` favourite categories by approved spend."""
+    c, t, k = _inputs(spark, folder)
+    return ranking.top_categories_by_amount(c, t, k, n=n, op=op)
+
+
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase count and latest date per customer and category, unranked."""
     c, t, k = _inputs(spark, folder)
@@ -119,3 +125,30 @@ PURCHASES_WITH_CATEGORY_SQL = """
 SELECT t.identificacion, t.id_transaccion, t.fecha_transaccion, t.codigo_categoria,
        t.estado, t.valor_compra, k.nombre_categoria, k.ciudad
 FROM transacciones t LEFT JOIN categorias_consumo k ON t.codigo_categoria = k.codigo_categoria"""
+
+TOP_CATEGORIES_BY_AMOUNT_SQL = """
+WITH c AS (
+  SELECT nombre, identificacion, lower(tipo_documento) AS tipo_documento FROM clientes
+), t AS (
+  SELECT identificacion, id_transaccion, codigo_categoria, valor_compra FROM transacciones
+  WHERE lower(trim(estado)) = 'aprobada'
+), j AS (
+  SELECT c.nombre, c.identificacion, c.tipo_documento, k.nombre_categoria, t.id_transaccion, t.valor_compra
+  FROM c
+  LEFT JOIN t ON c.identificacion = t.identificacion
+  LEFT JOIN categorias_consumo k ON t.codigo_categoria = k.codigo_categoria
+), g AS (
+  SELECT nombre, identificacion, tipo_documento, nombre_categoria,
+         CAST(coalesce(sum(valor_compra), 0) AS DECIMAL(38,5)) AS monto_total,
+         count(id_transaccion) AS cantidad_compras
+  FROM j GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY identificacion, tipo_documento
+      ORDER BY monto_total DESC NULLS LAST, cantidad_compras DESC NULLS LAST,
+               nombre_categoria ASC NULLS LAST, nombre ASC NULLS LAST) AS ranking
+  FROM g
+)
+SELECT nombre, identificacion, tipo_documento, nombre_categoria, monto_total, cantidad_compras,
+       CAST(ranking AS BIGINT) AS ranking
+FROM ranked WHERE ranking <= 2"""

@@ -158,8 +158,18 @@ def test_run_labels_never_decrease(spark, small):
         assert all(a["nivel"] == b["nivel"] for a, b in zip(rs, rs[1:]) if a["id_racha"] == b["id_racha"])
 
 
+def test_level_transitions_cover_every_step(spark, small):
+    history = streaks.complete_history(*small)
+    moves = streaks.level_transitions(history).collect()
+    steps = history.count() - history.select("identificacion").distinct().count()
+    assert sum(r["transiciones"] for r in moves) == steps
+    got = {(r["nivel_desde"], r["nivel_hasta"]): r["transiciones"] for r in moves}
+    # Customer 2 stays at N0 from February to June (3 moves), customer 6 once.
+    assert got[("N0", "N0")] == 3 + 1
+
+
 QUERIES = ["longest_streak", "longest_streak_keep_active", "longest_streak_as_of", "complete_history",
-           "balance_streaks", "ranked_runs", "level_changes", "run_labels", "active_periods", "balance_calendar",
+           "balance_streaks", "ranked_runs", "level_changes", "run_labels", "level_transitions", "active_periods", "balance_calendar",
            "balance_first_seen", "balance_levels", "exit_dates", "period_grid", "parse_cutoff_dates"]
 
 
