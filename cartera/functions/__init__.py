@@ -2,7 +2,7 @@
 ``pyspark.sql.functions``, so it stays inside whole-stage code generation."""
 
 from cartera.functions.dates import parse_date
-from cartera.functions.levels import balance_level, continues_run
+from cartera.functions.levels import balance_level, bucketize, continues_run
 from cartera.functions.text import (
     NULL_TOKENS,
     fix_card_status,
@@ -15,6 +15,7 @@ from cartera.functions.text import (
 __all__ = [
     "NULL_TOKENS",
     "balance_level",
+    "bucketize",
     "continues_run",
     "fix_card_status",
     "normalize_header",

@@ -11,16 +11,23 @@ LEVEL_BOUNDS = [("N1", 300000), ("N2", 1000000), ("N3", 3000000), ("N4", 5000000
 BASE_LEVEL = "N0"
 
 
+def bucketize(value: Column | str, bounds: list[tuple[str, int]], base: str) -> Column:
+    """Label of the highest inclusive lower bound ``value`` reaches, ``base``
+    below the first bound or when ``value`` is NULL.  ``bounds`` are
+    (label, bound) pairs in ascending order."""
+    c = F.col(value) if isinstance(value, str) else value
+    label = F.lit(base)
+    for name, bound in bounds:
+        label = F.when(c >= F.lit(bound), F.lit(name)).otherwise(label)
+    return label
+
+
 def balance_level(saldo: Column | str) -> Column:
     """Map a balance to its level; each lower bound is inclusive.
 
     NULL and negative balances are ``N0`` like any balance under 300,000.
     """
-    c = F.col(saldo) if isinstance(saldo, str) else saldo
-    level = F.lit(BASE_LEVEL)
-    for label, bound in LEVEL_BOUNDS:
-        level = F.when(c >= F.lit(bound), F.lit(label)).otherwise(level)
-    return level
+    return bucketize(saldo, LEVEL_BOUNDS, BASE_LEVEL)
 
 
 def continues_run(state: Column | str, previous: Column | str) -> Column:
