@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound_by: DataFrame | None = None
+) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
-    The check is a bounded count (it stops after ``max_rows + 1`` rows), so
-    it costs one scan of the small side and never a scan of a large one.
+    The check is a bounded count that stops after ``max_rows + 1`` rows, so a
+    large table is never read whole to make the decision.  ``bound_by`` is a
+    frame with at least as many rows as ``df`` (the table a distinct key set
+    was taken from, say); counting it instead avoids computing ``df`` twice.
     Beyond the bound the frame is returned unmarked and Spark plans a shuffled
     join, with adaptive execution splitting skewed partitions.
     """
-    n = df.limit(max_rows + 1).count()
+    probe = df if bound_by is None else bound_by
+    n = probe.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

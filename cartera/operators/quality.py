@@ -80,8 +80,8 @@ def classify_purchases(purchases: DataFrame, customers: DataFrame, categories: D
         .distinct()
         .withColumn("_cat", F.lit(True))
     )
-    j = purchases.join(broadcast_if_small(known_codes), "codigo_categoria", "left").join(
-        broadcast_if_small(known_ids), ID, "left"
+    j = purchases.join(broadcast_if_small(known_codes, bound_by=categories), "codigo_categoria", "left").join(
+        broadcast_if_small(known_ids, bound_by=customers), ID, "left"
     )
     motivo = (
         F.when(parse_date("fecha_transaccion").isNull(), F.lit("fecha"))
