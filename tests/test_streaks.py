@@ -178,3 +178,13 @@ QUERIES = ["longest_streak", "longest_streak_keep_active", "longest_streak_as_of
 def test_matches_duckdb(spark, data_root, name, folder):
     path = os.path.join(data_root, folder)
     assert_matches_sql(getattr(balances, name)(spark, path), path, getattr(balances, name.upper() + "_SQL"))
+
+
+def test_text_ids_work_like_numbers(spark, small):
+    r, x = small
+    as_text = streaks.longest_streak(
+        r.selectExpr("CAST(identificacion AS STRING) AS identificacion", "corte_mes", "saldo"),
+        x.selectExpr("CAST(identificacion AS STRING) AS identificacion", "fecha_retiro"),
+    )
+    want = [(str(i), *rest) for i, *rest in expected(spark, EXPECTED_LONGEST, LONGEST_SCHEMA)]
+    assert_same_rows(as_text, want)
