@@ -93,9 +93,10 @@ def card_status_fixed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_customers(spark: SparkSession, folder: str, target: str = "clientes_limpios") -> DataFrame:
-    """Write the cleaned customer table ``target`` (managed) and read it back."""
+    """Write the cleaned customer table ``target`` (external, under the
+    warehouse) and read it back."""
     cleaned = profiling.clean_customers(read_table(spark, folder, "clientes"))
-    catalog.replace_managed(spark, cleaned, target)
+    catalog.replace_external(spark, cleaned, target, catalog.default_location(spark, target))
     catalog.refresh_table(spark, target)
     return spark.table(target)
 
@@ -117,7 +118,8 @@ def quarantine_transactions(
     quarantine_table: str = "transacciones_cuarentena",
 ) -> DataFrame:
     """Split purchases into a clean table and a quarantine table with the
-    reason, then return both read back with ``motivo``.
+    reason (both external, under the warehouse), then return both read back
+    with ``motivo``.
 
     The classified rows are persisted (memory, spilling to disk) so the two
     writes share one scan and one set of joins; a lost executor's blocks are
@@ -129,8 +131,8 @@ def quarantine_transactions(
     try:
         ok = classified.where(F.col("motivo").isNull()).drop("motivo")
         bad = classified.where(F.col("motivo").isNotNull())
-        catalog.replace_managed(spark, ok, clean_table)
-        catalog.replace_managed(spark, bad, quarantine_table)
+        catalog.replace_external(spark, ok, clean_table, catalog.default_location(spark, clean_table))
+        catalog.replace_external(spark, bad, quarantine_table, catalog.default_location(spark, quarantine_table))
     finally:
         classified.unpersist()
     catalog.refresh_table(spark, clean_table)

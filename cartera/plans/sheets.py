@@ -8,8 +8,6 @@ results in DuckDB over views named like the tables.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cartera.functions.text import NULL_TOKENS
@@ -21,9 +19,7 @@ from cartera.sources.tables import read_table
 RAW_SHEET = "tarjetas_crudas"
 
 
-def external_location(spark: SparkSession, name: str) -> str:
-    """Default folder of an external table: under the session's warehouse."""
-    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "external", name)
+external_location = catalog.default_location
 
 
 def null_tokens_to_null(spark: SparkSession, folder: str) -> DataFrame:

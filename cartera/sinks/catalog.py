@@ -8,12 +8,19 @@ written by the executors in parallel and never pass through the driver.
 from __future__ import annotations
 
 import functools
+import os
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def default_location(spark: SparkSession, name: str) -> str:
+    """Folder for an external table named ``name``: under the session's
+    warehouse, beside the managed tables."""
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "external", name)
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
@@ -126,7 +133,13 @@ def replace_external(spark: SparkSession, df: DataFrame, name: str, path: str) -
 
 def replace_managed(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Replace a managed table with a query result; a query that reads the
-    target is refused."""
+    target is refused.
+
+    With a catalog that does not outlive the session (Spark's in-memory
+    catalog), a managed table's folder stays behind when the session ends and
+    Spark refuses to create a managed table of that name again.  Tables that
+    repeated jobs rewrite are better kept external (:func:`replace_external`).
+    """
     refuse_self_overwrite(spark, df, name)
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
 
