@@ -35,6 +35,11 @@ def current_observations(spark: SparkSession, changes: str) -> DataFrame:
     return changelog.latest(spark, changes, OBS_KEYS, OBS_VALUES)
 
 
+def compact_observations(spark: SparkSession, changes: str) -> int | None:
+    """Snapshot the current observations so later reads skip older batches."""
+    return changelog.compact(spark, changes, OBS_KEYS, OBS_VALUES)
+
+
 def current_longest_streak(
     spark: SparkSession, changes: str, exits: DataFrame, as_of=None, keep_active: bool = False
 ) -> DataFrame:

@@ -120,3 +120,23 @@ def test_quarantine_stream_routes_every_row_once(spark, tmp):
     assert_same_rows(purchases.routed_purchases(spark, clean, bad), want)
     reasons = {r["id_transaccion"]: r["motivo"] for r in classify_purchases(t, c, k).collect()}
     assert reasons[105] == "categoria" and reasons[107] == "fecha" and reasons[None] == "id"
+
+
+def test_compaction_keeps_latest_values(spark, tmp):
+    from cartera.streaming import changelog
+
+    path = os.path.join(tmp, "log")
+    schema = "k bigint, v bigint"
+    batches = [[(1, 10), (2, 20)], [(1, 11)], [(3, 30)], [(2, 22), (3, 33)]]
+    for i, rows in enumerate(batches[:2]):
+        changelog.write_batch(spark.createDataFrame(rows, schema), i, path)
+    assert changelog.compact(spark, path, ["k"], ["v"]) == 1
+    assert changelog.compact(spark, path, ["k"], ["v"]) == 1
+    for i, rows in enumerate(batches[2:], start=2):
+        changelog.write_batch(spark.createDataFrame(rows, schema), i, path)
+    want = [(1, 11), (2, 22), (3, 33)]
+    assert sorted(tuple(r) for r in changelog.latest(spark, path, ["k"], ["v"]).collect()) == want
+    assert changelog.compact(spark, path, ["k"], ["v"]) == 3
+    assert sorted(tuple(r) for r in changelog.latest(spark, path, ["k"], ["v"]).collect()) == want
+    # Readers of the log itself never see the snapshots.
+    assert spark.read.parquet(path).count() == 6
