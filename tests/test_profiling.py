@@ -88,3 +88,12 @@ SHEET_QUERIES = ["null_tokens_to_null", "scrub_delimiter", "infer_column_types",
 def test_sheet_jobs_match_duckdb(spark, data_root, name, folder):
     path = os.path.join(data_root, folder)
     assert_matches_sql(getattr(sheets, name)(spark, path), path, getattr(sheets, name.upper() + "_SQL"))
+
+
+def test_sketched_counts_are_zero_without_values(spark):
+    df = spark.createDataFrame([(None, None), (None, None)], "a string, b decimal(20,5)")
+    rows = profiling.profile(df, "t", "approx").collect()
+    assert [(r["columna"], r["no_nulos"], r["distintos_aprox"], r["minimo"]) for r in rows] == [
+        ("a", 0, 0.0, None), ("b", 0, 0.0, None)]
+    empty = profiling.profile(spark.createDataFrame([], "a string"), "t", "exact").collect()
+    assert [(r["filas"], r["distintos"]) for r in empty] == [(0, 0)]
