@@ -18,10 +18,10 @@ JOBS = {
     name: getattr(module, name)
     for module, names in (
         (spending, ["top_categories", "top_categories_in_period", "top_categories_rank_equals",
-                    "top_categories_rank_at_least", "top_categories_by_amount", "category_counts",
+                    "top_categories_rank_at_least", "top_categories_by_amount", "monthly_category_spend", "category_counts",
                     "customer_purchases", "purchases_with_category"]),
         (balances, ["longest_streak", "longest_streak_keep_active", "longest_streak_as_of", "complete_history",
-                    "balance_streaks", "ranked_runs", "level_changes", "run_labels", "level_transitions",
+                    "balance_streaks", "ranked_runs", "level_changes", "run_labels", "level_transitions", "exits_by_level",
                     "active_periods", "balance_calendar", "balance_first_seen", "balance_levels", "exit_dates",
                     "period_grid", "parse_cutoff_dates"]),
         (profiles, ["profile_tables", "approx_profile_tables", "null_profile", "column_domains", "value_ranges",

@@ -300,3 +300,11 @@ def level_transitions(history: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transiciones"),
         F.count_distinct(ID).alias("clientes"),
     )
+
+
+def exits_by_level(history: DataFrame) -> DataFrame:
+    """Departed customers counted by the level of their last active period:
+    (nivel, clientes)."""
+    last = Window.partitionBy(ID).orderBy(F.col(PERIOD).desc())
+    final = history.withColumn("_n", F.row_number().over(last)).where(F.col("_n") == 1)
+    return final.groupBy("nivel").agg(F.count(F.lit(1)).alias("clientes"))

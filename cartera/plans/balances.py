@@ -64,6 +64,11 @@ def level_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return streaks.level_transitions(streaks.complete_history(*_inputs(spark, folder)))
 
 
+def exits_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Departed customers by the level of their last active period."""
+    return streaks.exits_by_level(streaks.complete_history(*_inputs(spark, folder)))
+
+
 def balance_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct readable cut-off dates: the periods of every history."""
     return streaks.balance_calendar(read_table(spark, folder, "rachas"))
@@ -186,3 +191,7 @@ LEVEL_TRANSITIONS_SQL = f"""WITH {_base_ctes()}
 SELECT nivel_anterior AS nivel_desde, nivel AS nivel_hasta, count(*) AS transiciones,
        count(DISTINCT identificacion) AS clientes
 FROM chg WHERE nivel_anterior IS NOT NULL GROUP BY ALL"""
+EXITS_BY_LEVEL_SQL = f"""WITH {_base_ctes()}, last_period AS (
+  SELECT *, row_number() OVER (PARTITION BY identificacion ORDER BY corte_mes DESC) AS n FROM hist
+)
+SELECT nivel, count(*) AS clientes FROM last_period WHERE n = 1 GROUP BY nivel"""

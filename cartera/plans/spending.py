@@ -53,6 +53,12 @@ def top_categories_by_amount(spark: SparkSession, folder: str, n: int = 2, op: s
     return ranking.top_categories_by_amount(c, t, k, n=n, op=op)
 
 
+def monthly_category_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Approved spend and purchase count per month and category."""
+    _, t, k = _inputs(spark, folder)
+    return ranking.monthly_category_spend(t, k)
+
+
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase count and latest date per customer and category, unranked."""
     c, t, k = _inputs(spark, folder)
@@ -152,3 +158,12 @@ WITH c AS (
 SELECT nombre, identificacion, tipo_documento, nombre_categoria, monto_total, cantidad_compras,
        CAST(ranking AS BIGINT) AS ranking
 FROM ranked WHERE ranking <= 2"""
+
+MONTHLY_CATEGORY_SPEND_SQL = f"""
+SELECT date_trunc('month', t.fecha)::DATE AS mes, k.nombre_categoria,
+       CAST(sum(t.valor_compra) AS DECIMAL(38,5)) AS monto_total, count(t.id_transaccion) AS cantidad_compras
+FROM (SELECT *, {parse_date_sql('fecha_transaccion')} AS fecha FROM transacciones
+      WHERE lower(trim(estado)) = 'aprobada') t
+LEFT JOIN categorias_consumo k ON t.codigo_categoria = k.codigo_categoria
+WHERE t.fecha IS NOT NULL
+GROUP BY ALL"""

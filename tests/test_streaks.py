@@ -168,8 +168,14 @@ def test_level_transitions_cover_every_step(spark, small):
     assert got[("N0", "N0")] == 3 + 1
 
 
+def test_exits_by_level_counts_last_periods(spark, small):
+    got = {r["nivel"]: r["clientes"] for r in streaks.exits_by_level(streaks.complete_history(*small)).collect()}
+    # Last periods: 1 N4 (July), 2 N1 (July), 3 N4 (June), 6 N0 (March), 8 N3 (July).
+    assert got == {"N4": 2, "N1": 1, "N0": 1, "N3": 1}
+
+
 QUERIES = ["longest_streak", "longest_streak_keep_active", "longest_streak_as_of", "complete_history",
-           "balance_streaks", "ranked_runs", "level_changes", "run_labels", "level_transitions", "active_periods", "balance_calendar",
+           "balance_streaks", "ranked_runs", "level_changes", "run_labels", "level_transitions", "exits_by_level", "active_periods", "balance_calendar",
            "balance_first_seen", "balance_levels", "exit_dates", "period_grid", "parse_cutoff_dates"]
 
 
