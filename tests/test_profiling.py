@@ -17,7 +17,7 @@ def small(spark):
     )
 
 
-def test_profiling_checks_on_small_tables(spark, small):
+def test_profiling_results_on_small_tables(spark, small):
     c, t, k = small
     assert profiling.check_dependency(c, ["identificacion"], "nombre").first()["cantidad"] == 2
     assert profiling.check_dependency(c, ["identificacion", "tipo_documento"], "nombre").first()["cantidad"] == 1
