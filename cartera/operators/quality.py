@@ -70,8 +70,9 @@ def classify_purchases(purchases: DataFrame, customers: DataFrame, categories: D
     NULL when all pass.  Repeated rows are not a reason.
 
     Known IDs and codes are distinct key sets joined to the purchases; each
-    is broadcast when small.  Purchases are the preserved side of the joins,
-    so adaptive execution can split the partition of a dominant customer.
+    is broadcast when small.  Otherwise purchases are the preserved side of a
+    shuffled join, so adaptive execution can split the partition of a
+    dominant customer, or of the NULL IDs, which all hash to one partition.
     """
     known_ids = customers.where(F.col(ID).isNotNull()).select(ID).distinct().withColumn("_cli", F.lit(True))
     known_codes = (
