@@ -6,7 +6,6 @@ like the tables.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,27 +115,29 @@ def quarantine_transactions(
     folder: str,
     clean_table: str = "transacciones_limpias",
     quarantine_table: str = "transacciones_cuarentena",
+    path: str | None = None,
 ) -> DataFrame:
     """Split purchases into a clean table and a quarantine table with the
-    reason (both external, under the warehouse), then return both read back
-    with ``motivo``.
+    reason, then return both read back with ``motivo``.
 
-    The classified rows are persisted (memory, spilling to disk) so the two
-    writes share one scan and one set of joins; a lost executor's blocks are
-    recomputed from the lineage.
+    The classified purchases are written once, partitioned by destination,
+    under ``path`` (by default under the warehouse); the two external tables
+    are defined over the two partition folders.  One scan and one set of
+    joins serve both tables, and nothing is cached.
     """
     t = _tables(spark, folder)
     classified = quality.classify_purchases(t["transacciones"], t["clientes"], t["categorias_consumo"])
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ok = classified.where(F.col("motivo").isNull()).drop("motivo")
-        bad = classified.where(F.col("motivo").isNotNull())
-        catalog.replace_external(spark, ok, clean_table, catalog.default_location(spark, clean_table))
-        catalog.replace_external(spark, bad, quarantine_table, catalog.default_location(spark, quarantine_table))
-    finally:
-        classified.unpersist()
-    catalog.refresh_table(spark, clean_table)
-    catalog.refresh_table(spark, quarantine_table)
+    routed = classified.withColumn(
+        "destino", F.when(F.col("motivo").isNull(), F.lit("limpias")).otherwise(F.lit("cuarentena"))
+    )
+    columns = t["transacciones"].columns
+    catalog.replace_external_split(
+        spark,
+        routed,
+        "destino",
+        {"limpias": (clean_table, columns), "cuarentena": (quarantine_table, [*columns, "motivo"])},
+        path or catalog.default_location(spark, "transacciones_clasificadas"),
+    )
     return spark.table(clean_table).withColumn("motivo", F.lit(None).cast("string")).unionByName(
         spark.table(quarantine_table)
     )

@@ -131,6 +131,35 @@ def replace_external(spark: SparkSession, df: DataFrame, name: str, path: str) -
     df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
 
 
+def replace_external_split(
+    spark: SparkSession,
+    df: DataFrame,
+    route: str,
+    targets: dict[str, tuple[str, list[str]]],
+    path: str,
+) -> None:
+    """Replace several external tables from one query in a single pass.
+
+    ``route`` is a column of ``df`` holding, for every row, a key of
+    ``targets``; each target is (table name, columns).  Rows are written once,
+    partitioned by the route, under ``path``; each table is then defined over
+    its own partition folder with its own columns.  A route without rows gets
+    an empty folder, so every table exists afterwards.
+    """
+    refuse_self_overwrite(spark, df, next(iter(targets.values()))[0], path)
+    for name, _ in targets.values():
+        if table_exists(spark, name):
+            refuse_self_overwrite(spark, df, name)
+    df.write.mode("overwrite").partitionBy(route).parquet(path)
+    for value, (name, columns) in targets.items():
+        folder = os.path.join(path, f"{route}={value}")
+        schema = StructType([df.schema[c] for c in columns])
+        if spark.read.parquet(path).where(f"{route} = '{value}'").limit(1).count() == 0:
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
+        drop_table(spark, name)
+        spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
+
+
 def replace_managed(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Replace a managed table with a query result; a query that reads the
     target is refused.

@@ -104,3 +104,17 @@ def test_union_by_name_and_mismatch(spark):
         catalog.union_tables([a, spark.createDataFrame([(1, 1)], "k bigint, v int")])
     with pytest.raises(ValueError):
         catalog.union_tables([a, spark.createDataFrame([(1, "x", 1)], "k bigint, v string, z int")])
+
+
+def test_split_write_defines_one_table_per_route(spark, tmp):
+    df = spark.createDataFrame([(1, "x", None), (2, "y", "mala"), (3, "z", None)], "k bigint, v string, motivo string")
+    routed = df.selectExpr("*", "CASE WHEN motivo IS NULL THEN 'a' ELSE 'b' END AS ruta")
+    targets = {"a": ("parte_buena", ["k", "v"]), "b": ("parte_mala", ["k", "v", "motivo"]), "c": ("parte_vacia", ["k"])}
+    for _ in range(2):
+        catalog.replace_external_split(spark, routed, "ruta", targets, os.path.join(tmp, "t"))
+    assert rows(spark.table("parte_buena")) == [(1, "x"), (3, "z")]
+    assert rows(spark.table("parte_mala")) == [(2, "y", "mala")]
+    assert spark.table("parte_vacia").count() == 0 and spark.table("parte_vacia").columns == ["k"]
+    with pytest.raises(ValueError, match="reads"):
+        catalog.replace_external_split(spark, spark.table("parte_buena").selectExpr("*", "'a' AS ruta"), "ruta",
+                                       {"a": ("parte_buena", ["k", "v"])}, os.path.join(tmp, "t"))
