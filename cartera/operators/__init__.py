@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: rankings, streaks, profiling, quality checks, type inference."""

@@ -1,0 +1 @@
+"""Writing results: catalog tables and JDBC export."""

@@ -1,0 +1 @@
+"""Inputs: Parquet tables, delimited text files and spreadsheet workbooks."""
