@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,3 +22,10 @@ def parse_date(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.to_date(F.try_to_timestamp(c, F.lit(ISO_DATE_FORMAT)))
+
+
+def date_literal(value: str | _dt.date) -> Column:
+    """A date given as a ``date`` or as ``yyyy-MM-dd`` text, as a Column."""
+    if isinstance(value, _dt.date):
+        return F.lit(value)
+    return F.to_date(F.lit(value))

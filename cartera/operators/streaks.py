@@ -21,22 +21,16 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartera.functions.dates import parse_date
+from cartera.functions.dates import date_literal, parse_date
 from cartera.functions.levels import balance_level, continues_run
 
 ID = "identificacion"
 PERIOD = "corte_mes"
 
 
-def _date_lit(value: str | _dt.date) -> Column:
-    if isinstance(value, _dt.date):
-        return F.lit(value)
-    return F.to_date(F.lit(value))
-
-
 def parse_cutoff_dates(rachas: DataFrame) -> DataFrame:
     """Every balance row with its cut-off text and the parsed date (NULL when
     the text is not a date)."""
@@ -67,7 +61,7 @@ def calendar_from(obs: DataFrame, as_of: str | _dt.date | None = None) -> DataFr
     on or before ``as_of``."""
     cal = obs.select(PERIOD).distinct()
     if as_of is not None:
-        cal = cal.where(F.col(PERIOD) <= _date_lit(as_of))
+        cal = cal.where(F.col(PERIOD) <= date_literal(as_of))
     return cal
 
 
