@@ -50,7 +50,9 @@ def test_quarantine_classification_stays_in_jvm(spark, sf001):
         assert op not in text, op
 
 
-def test_windows_are_partitioned_by_customer(spark, sf001):
-    text = plan_text(balances.longest_streak(spark, sf001))
+@pytest.mark.parametrize("job", [balances.longest_streak, spending.top_categories])
+def test_windows_are_partitioned_by_customer(spark, sf001, job):
+    text = plan_text(job(spark, sf001))
     windows = [line for line in text.splitlines() if "Window [" in line]
-    assert windows and all("[identificacion" in line for line in windows)
+    # Window [functions], [partition keys], [order keys]: the keys start with the customer ID.
+    assert windows and all("], [identificacion" in line for line in windows)
