@@ -118,16 +118,16 @@ def test_quarantine_stream_routes_every_row_once(spark, tmp):
     t = frame(spark, TRANSACCIONES, TRANSACCIONES_SCHEMA)
     k = frame(spark, CATEGORIAS, CATEGORIAS_SCHEMA)
     chunks = pieces(t, 3)
-    source, clean, bad = (os.path.join(tmp, p) for p in ("src", "clean", "bad"))
+    source, output = os.path.join(tmp, "src"), os.path.join(tmp, "out")
     spark.createDataFrame(chunks[0], t.schema).write.parquet(source)
 
     def start(cp):
         return purchases.start_quarantine(
-            purchases.read_purchase_stream(spark, source, t.schema, files_per_batch=1), c, k, clean, bad, cp)
+            purchases.read_purchase_stream(spark, source, t.schema, files_per_batch=1), c, k, output, cp)
 
     feed(spark, t.schema, chunks[1:], source, start, os.path.join(tmp, "cp"), stop_after=1)
     want = [tuple(r) for r in classify_purchases(t, c, k).collect()]
-    assert_same_rows(purchases.routed_purchases(spark, clean, bad), want)
+    assert_same_rows(purchases.routed_purchases(spark, output), want)
     reasons = {r["id_transaccion"]: r["motivo"] for r in classify_purchases(t, c, k).collect()}
     assert reasons[105] == "categoria" and reasons[107] == "fecha" and reasons[None] == "id"
 
