@@ -50,7 +50,7 @@ def _path(p: str) -> str:
 def reads_location(df: DataFrame, location: str) -> bool:
     """Whether any input file of ``df`` lies under ``location``."""
     loc = _path(location) + "/"
-    return any(_path(f).startswith(loc) or _path(f) + "/" == loc for f in df.inputFiles())
+    return any((_path(f) + "/").startswith(loc) for f in df.inputFiles())
 
 
 def refuse_self_overwrite(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> None:
