@@ -80,7 +80,7 @@ def level(s):
     return "N0"
 
 
-def model(balance_rows, exit_rows):
+def model(balance_rows, exit_rows, as_of=None, keep_active=False):
     obs = {}
     for i, d, s in balance_rows:
         if d is None:
@@ -89,7 +89,7 @@ def model(balance_rows, exit_rows):
         cur = obs.get(key, "missing")
         if cur == "missing" or (s is not None and (cur is None or Decimal(s) > Decimal(cur))):
             obs[key] = s
-    calendar = sorted({d for (_, d) in obs})
+    calendar = sorted({d for (_, d) in obs if as_of is None or d <= as_of})
     firsts = {}
     for (i, d) in obs:
         if i is not None:
@@ -100,9 +100,10 @@ def model(balance_rows, exit_rows):
             exits[i] = max(exits.get(i, d), d)
     runs, longest = [], []
     for i in firsts:
-        if i not in exits:
+        if i not in exits and not (keep_active and calendar):
             continue
-        hist = [(d, level(obs.get((i, d)))) for d in calendar if firsts[i] <= d <= exits[i]]
+        last = exits.get(i, calendar[-1] if calendar else None)
+        hist = [(d, level(obs.get((i, d)))) for d in calendar if firsts[i] <= d <= last]
         mine = []
         for lv, grp in itertools.groupby(hist, key=lambda x: x[1]):
             grp = list(grp)
@@ -194,3 +195,15 @@ def test_text_ids_work_like_numbers(spark, small):
     )
     want = [(str(i), *rest) for i, *rest in expected(spark, EXPECTED_LONGEST, LONGEST_SCHEMA)]
     assert_same_rows(as_text, want)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(balance_row, min_size=1, max_size=25), st.lists(exit_row, max_size=6),
+       st.sampled_from([None] + DATES), st.booleans())
+def test_options_agree_with_python_model(spark, balance_rows, exit_rows, as_of, keep_active):
+    r = spark.createDataFrame([(i, text(d), s) for i, d, s in balance_rows],
+                              "identificacion bigint, corte_mes string, saldo string").selectExpr(
+        "identificacion", "corte_mes", "CAST(saldo AS DECIMAL(20,5)) AS saldo")
+    x = spark.createDataFrame([(i, text(d)) for i, d in exit_rows], RETIROS_SCHEMA)
+    _, want = model(balance_rows, exit_rows, as_of, keep_active)
+    assert_same_rows(streaks.longest_streak(r, x, as_of=as_of, keep_active=keep_active), want)
