@@ -150,3 +150,19 @@ def test_compaction_keeps_latest_values(spark, tmp):
     assert sorted(tuple(r) for r in changelog.latest(spark, path, ["k"], ["v"]).collect()) == want
     # Readers of the log itself never see the snapshots.
     assert spark.read.parquet(path).count() == 6
+
+
+def test_csv_landings_stream_like_parquet(spark, tmp):
+    c = frame(spark, CLIENTES, CLIENTES_SCHEMA)
+    t = frame(spark, TRANSACCIONES, TRANSACCIONES_SCHEMA)
+    k = frame(spark, CATEGORIAS, CATEGORIAS_SCHEMA)
+    source, changes = os.path.join(tmp, "src"), os.path.join(tmp, "changes")
+    for chunk in pieces(t, 2):
+        spark.createDataFrame(chunk, t.schema).write.mode("append").option("header", True).option(
+            "sep", ";").csv(source)
+    stream = purchases.read_purchase_stream(spark, source, t.schema, fmt="csv", sep=";")
+    q = purchases.start_purchase_counts(stream, k, changes, os.path.join(tmp, "cp"))
+    q.processAllAvailable()
+    q.stop()
+    got = purchases.current_top_categories(spark, changes, c)
+    assert_same_rows(got, [tuple(r) for r in ranking.top_categories(c, t, k).collect()])
