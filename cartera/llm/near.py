@@ -80,7 +80,7 @@ def _packed(minima: np.ndarray) -> np.ndarray:
 
 def _estimates(signature: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Estimated similarity of one signature to each of the others."""
-    differ = (others ^ signature).reshape(len(others), LOW_BITS, -1)
+    differ = (others ^ signature).reshape(len(others), LOW_BITS, HASHES // 64)
     unequal = np.bitwise_count(np.bitwise_or.reduce(differ, axis=1)).sum(axis=1)
     chance = 2.0**-LOW_BITS
     return (1 - unequal / HASHES - chance) / (1 - chance)
