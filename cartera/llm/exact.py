@@ -81,7 +81,10 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
             at(0).alias(left), F.coalesce(at(1), F.lit(-1)).alias(right)
         )
     identities = reduce(DataFrame.union, named)
-    groups = identities.groupBy("level", "name").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    sizes = F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    # Written, so that the join below has a shuffle of its own, whose large
+    # partitions Spark can split.
+    groups = stored(identities.groupBy("level", "name").agg(*sizes), "exact-groups")
     return (
         identities.join(groups, ["level", "name"])
         .join(texts.select("doc_id", "text_sha256"), "doc_id")
