@@ -199,7 +199,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "near-signatures",
     )
     # Documents with equal sets are one node of the graph.
-    classes = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+    # They are written, so that the join with them has a shuffle of its own,
+    # whose large partitions Spark can split.
+    classes = stored(
+        signed.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "near-classes"
+    )
     nodes = signed.join(classes, F.col("doc_id") == F.col("first_id"), "left_semi")
 
     in_band = nodes.select("doc_id", F.explode("bands").alias("bucket"))

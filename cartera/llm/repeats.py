@@ -174,11 +174,14 @@ def remove_repeats(documents: DataFrame, width: int = PASSAGE_WORDS) -> DataFram
         .join(first_ids, "doc_id", "left_semi")
         .select("doc_id", F.inline("found"))
     )
-    repeated = (
+    # Written, so that the join below has a shuffle of its own, whose large
+    # partitions Spark can split.
+    repeated = stored(
         anchors.groupBy("anchors")
         .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
         .where("low < high")
-        .select("anchors")
+        .select("anchors"),
+        "passage-repeated",
     )
     candidates = anchors.join(repeated, "anchors", "left_semi").groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
     suspects = stored(documents.join(candidates, "doc_id"), "passage-candidates")
