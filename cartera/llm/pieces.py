@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartera.llm.tokens import Codebook, spread
+from cartera.llm.tokens import Codebook, packed, spread
 from cartera.llm.words import slices
 from cartera.sources.tables import read_table
 
@@ -99,7 +99,7 @@ class PieceModel:
             else:
                 ids.append(last[end])
                 end -= len(self._pieces[last[end]])
-        return np.array(ids[::-1], "<u4").tobytes()
+        return packed(ids[::-1])
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text, with begin and end, as unsigned 32-bit integers."""
@@ -118,7 +118,7 @@ class PieceModel:
         flat = segments.flatten().dictionary_encode()
         ids, starts = self.codebook.ids(flat.dictionary, flat.indices.to_numpy(zero_copy_only=False))
         bounds = starts[segments.offsets.to_numpy()]
-        begin, end = (np.array([i], "<u4").tobytes() for i in (self.bos, self.eos))
+        begin, end = (packed([i]) for i in (self.bos, self.eos))
         encoded = [b""] * len(texts)
         for row, a, b in zip(np.concatenate((simple, others)).tolist(), bounds[:-1], bounds[1:], strict=True):
             encoded[row] = begin + ids[a:b].tobytes() + end

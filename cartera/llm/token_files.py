@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartera.llm.storage import stored, work_dir
-from cartera.llm.tokens import Codebook
+from cartera.llm.tokens import Codebook, packed
 from cartera.llm.words import slices, split_words
 from cartera.sources.tables import read_table
 
@@ -56,7 +56,8 @@ class WordTokenizer:
         if run not in self._runs:
             if len(self._runs) > 500_000:
                 self._runs = {"": []}
-            self._runs[run] = [t.id for t in self._model.tokenize("".join(map(self._letters.__getitem__, run)))]
+            letters = run if run.isascii() else "".join(map(self._letters.__getitem__, run))
+            self._runs[run] = [t.id for t in self._model.tokenize(letters)]
         return self._runs[run]
 
     def _encode(self, words: list[str]) -> list[bytes]:
@@ -69,7 +70,7 @@ class WordTokenizer:
         full = self._tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)
         for i, found in zip(others, full, strict=True):
             encoded[i] = found.ids
-        return [np.array(ids, "<u4").tobytes() for ids in encoded]
+        return list(map(packed, encoded))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by the end id, and where each text begins."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import struct
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,11 @@ import pyarrow as pa
 KEPT_STRINGS = 1_000_000
 
 
+def packed(ids: Sequence[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Positions ``start .. start + size - 1`` of each run, one after the other."""
     ends = np.cumsum(sizes)

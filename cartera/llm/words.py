@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# Characters of text handled at once inside a task; bounds a task's memory.
-SLICE_BYTES = 8_000_000
+# Bytes of text handled at once inside a task; bounds a task's memory.
+SLICE_BYTES = 16_000_000
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
