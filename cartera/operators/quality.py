@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartera.functions.dates import parse_date
-from cartera.operators.joins import broadcast_if_small
 
 ID = "identificacion"
 
@@ -70,7 +69,7 @@ def classify_purchases(purchases: DataFrame, customers: DataFrame, categories: D
     NULL when all pass.  Repeated rows are not a reason.
 
     Known IDs and codes are distinct key sets joined to the purchases; each
-    is broadcast when small.  Otherwise purchases are the preserved side of a
+    is broadcast when Spark finds it small.  Otherwise purchases are the preserved side of a
     shuffled join, so adaptive execution can split the partition of a
     dominant customer, or of the NULL IDs, which all hash to one partition.
     """
@@ -81,8 +80,8 @@ def classify_purchases(purchases: DataFrame, customers: DataFrame, categories: D
         .distinct()
         .withColumn("_cat", F.lit(True))
     )
-    j = purchases.join(broadcast_if_small(known_codes, bound_by=categories), "codigo_categoria", "left").join(
-        broadcast_if_small(known_ids, bound_by=customers), ID, "left"
+    j = purchases.join(known_codes, "codigo_categoria", "left").join(
+        known_ids, ID, "left"
     )
     motivo = (
         F.when(parse_date("fecha_transaccion").isNull(), F.lit("fecha"))

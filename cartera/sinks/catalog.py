@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import functools
 import os
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -49,8 +49,9 @@ def _path(p: str) -> str:
 
 def reads_location(df: DataFrame, location: str) -> bool:
     """Whether any input file of ``df`` lies under ``location``."""
-    loc = _path(location) + "/"
-    return any((_path(f) + "/").startswith(loc) for f in df.inputFiles())
+    # Spark names input files in encoded form, a folder may be given in either.
+    folders = tuple(unquote(p) + "/" for p in {_path(location), location.rstrip("/")})
+    return any((unquote(_path(f)) + "/").startswith(folders) for f in df.inputFiles())
 
 
 def refuse_self_overwrite(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> None:
@@ -78,14 +79,27 @@ def check_same_columns(expected: StructType, got: StructType, what: str = "frame
         )
 
 
+def clear_folder(spark: SparkSession, path: str) -> None:
+    """Replace a folder's data by nothing.  A partitioned write without rows
+    leaves no file, not even one with the schema."""
+    (
+        spark.createDataFrame([], "valor int, parte int")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("parte")
+        .parquet(path)
+    )
+
+
 def create_table(spark: SparkSession, name: str, schema: StructType, path: str) -> DataFrame:
     """Create an empty, typed, external Parquet table at ``path``.
 
     An existing table of that name is dropped first, and the folder's data is
-    replaced by an empty write, so the new table starts with no rows.
+    replaced by an empty write, so the new table starts with no rows and no
+    data files.
     """
     drop_table(spark, name)
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    clear_folder(spark, path)
     spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
     return spark.table(name)
 
@@ -150,11 +164,11 @@ def replace_external_split(
     for name, _ in targets.values():
         if table_exists(spark, name):
             refuse_self_overwrite(spark, df, name)
-    df.write.mode("overwrite").partitionBy(route).parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(route).parquet(path)
     for value, (name, columns) in targets.items():
         folder = os.path.join(path, f"{route}={value}")
         schema = StructType([df.schema[c] for c in columns])
-        if spark.read.parquet(path).where(f"{route} = '{value}'").limit(1).count() == 0:
+        if spark.read.schema(df.schema).parquet(path).where(f"{route} = '{value}'").limit(1).count() == 0:
             spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
         drop_table(spark, name)
         spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)

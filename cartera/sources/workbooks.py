@@ -14,6 +14,8 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from datetime import datetime, timedelta
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -84,15 +86,57 @@ def _sheet_part(z: zipfile.ZipFile, sheet: int | str) -> str:
     raise ValueError(f"sheet relation {rid} not found")
 
 
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    """Cell styles that show a number as a date or time."""
+    name = "xl/styles.xml"
+    if name not in z.namelist():
+        return set()
+    styles = ET.fromstring(z.read(name))
+    # Built-in date and time formats.
+    dates = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+    for fmt in styles.iter(f"{_MAIN}numFmt"):
+        code = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.|_.|\*.', "", fmt.get("formatCode", ""))
+        number = int(fmt.get("numFmtId"))
+        (dates.add if re.search("[dmyhs]", code, re.IGNORECASE) else dates.discard)(number)
+    formats = styles.find(f"{_MAIN}cellXfs")
+    return {i for i, xf in enumerate(formats if formats is not None else []) if int(xf.get("numFmtId", 0)) in dates}
+
+
+def _first_day(z: zipfile.ZipFile) -> datetime:
+    """Day 0 of the workbook's date system."""
+    properties = ET.fromstring(z.read("xl/workbook.xml")).find(f"{_MAIN}workbookPr")
+    from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
+    return datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
+
+
+def _date_text(raw: str, first_day: datetime) -> str:
+    """A stored date as ``yyyy-MM-dd``, followed by the time if it has one."""
+    days = float(raw)
+    if first_day.year == 1899 and days < 60:
+        days += 1  # the 1900 system counts a 29 February that never was
+    moment = first_day + timedelta(seconds=round(days * 86400))
+    return moment.strftime("%Y-%m-%d" if moment.time() == datetime.min.time() else "%Y-%m-%d %H:%M:%S")
+
+
+def _number_text(raw: str) -> str:
+    """A stored number as plain digits, without the noise of its last bits."""
+    if re.fullmatch(r"-?[0-9]+", raw):
+        return raw
+    text = format(Decimal(repr(float(raw))), "f")
+    return text.rstrip("0").rstrip(".") if "." in text else text
+
+
 def iter_sheet_rows(content: bytes, sheet: int | str = 0) -> Iterator[list[str | None]]:
     """Rows of one sheet as lists of cell text; an empty cell is None.
 
-    Shared and inline strings, formula results, booleans and numbers are
-    returned as their stored text; skipped cells leave gaps filled with None.
+    Shared and inline strings, formula results and booleans are returned as
+    their stored text, numbers as plain digits and dates as ``yyyy-MM-dd`` with
+    the time if there is one; skipped cells leave gaps filled with None.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         strings = _shared_strings(z)
         part = _sheet_part(z, sheet)
+        date_styles, first_day = _date_styles(z), _first_day(z)
         with z.open(part) as f:
             for _, el in ET.iterparse(f):
                 if el.tag != f"{_MAIN}row":
@@ -116,6 +160,11 @@ def iter_sheet_rows(content: bytes, sheet: int | str = 0) -> Iterator[list[str |
                             value = strings[int(raw)]
                         elif kind == "b":
                             value = "TRUE" if raw == "1" else "FALSE"
+                        elif kind == "d":
+                            value = raw.replace("T", " ").removesuffix(" 00:00:00")
+                        elif kind in (None, "n"):
+                            dated = int(c.get("s", 0)) in date_styles
+                            value = _date_text(raw, first_day) if dated else _number_text(raw)
                         else:
                             value = raw
                     cells[idx] = value
@@ -145,7 +194,9 @@ def _rows_task(sheet, width):
                 buf = []
                 rows = iter_sheet_rows(bytes(content), sheet)
                 next(rows, None)
-                for r in rows:
+                for n, r in enumerate(rows, start=2):
+                    if any(r[width:]):
+                        raise ValueError(f"row {n} of the sheet has a cell without a header")
                     r = (r + [None] * width)[:width]
                     buf.append(r)
                     if len(buf) >= BATCH_ROWS:

@@ -23,7 +23,6 @@ def test_create_table_is_external_empty_and_replaces(spark, tmp):
     assert t.count() == 0 and t.schema == a.schema
     assert catalog.table_type(spark, "creada") == "EXTERNAL"
     assert catalog.table_location(spark, "creada").rstrip("/").endswith(path)
-    assert spark.read.parquet(path).count() == 0
 
 
 def test_append_matches_by_name_and_rejects_mismatch(spark, tmp):

@@ -20,9 +20,18 @@ def col_letters(i: int) -> str:
     return s
 
 
-def write_xlsx(path: str, sheets: list[tuple[str, list[list]]], shared: bool = True) -> None:
+# Cell style 1 is a built-in date format, 2 an own one and 3 a plain number format.
+STYLES = (
+    f"<styleSheet {NS}><numFmts><numFmt numFmtId='170' formatCode='dd/mm/yyyy hh:mm'/>"
+    "<numFmt numFmtId='171' formatCode='0.00&quot; days&quot;'/></numFmts><cellXfs><xf numFmtId='0'/><xf numFmtId='14'/>"
+    "<xf numFmtId='170'/><xf numFmtId='171'/></cellXfs></styleSheet>"
+)
+
+
+def write_xlsx(path: str, sheets: list[tuple[str, list[list]]], shared: bool = True, from_1904: bool = False) -> None:
     """Write sheets of rows; None cells are skipped.  Text goes to the shared
-    string table when ``shared``, else inline; ints are written as numbers."""
+    string table when ``shared``, else inline; ints are written as numbers and
+    pairs of text and style as numbers stored that way."""
     strings: list[str] = []
     index: dict[str, int] = {}
     sheet_xml = []
@@ -34,7 +43,9 @@ def write_xlsx(path: str, sheets: list[tuple[str, list[list]]], shared: bool = T
                 ref = f"{col_letters(c)}{r}"
                 if v is None:
                     continue
-                if isinstance(v, int):
+                if isinstance(v, tuple):
+                    cells.append(f'<c r="{ref}" s="{v[1]}"><v>{v[0]}</v></c>')
+                elif isinstance(v, int):
                     cells.append(f'<c r="{ref}"><v>{v}</v></c>')
                 elif shared:
                     if v not in index:
@@ -46,7 +57,7 @@ def write_xlsx(path: str, sheets: list[tuple[str, list[list]]], shared: bool = T
             parts.append(f'<row r="{r}">{"".join(cells)}</row>')
         parts.append("</sheetData></worksheet>")
         sheet_xml.append("".join(parts))
-    wb = [f"<workbook {NS} {RNS}><sheets>"]
+    wb = [f'<workbook {NS} {RNS}><workbookPr date1904="{int(from_1904)}"/><sheets>']
     rels = [f"<Relationships {PKG}>"]
     for i, (name, _) in enumerate(sheets, start=1):
         wb.append(f'<sheet name="{escape(name)}" sheetId="{i}" r:id="rId{i}"/>')
@@ -59,6 +70,7 @@ def write_xlsx(path: str, sheets: list[tuple[str, list[list]]], shared: bool = T
     with zipfile.ZipFile(path, "w") as z:
         z.writestr("xl/workbook.xml", "".join(wb))
         z.writestr("xl/_rels/workbook.xml.rels", "".join(rels))
+        z.writestr("xl/styles.xml", STYLES)
         if shared:
             z.writestr("xl/sharedStrings.xml", "".join(sst))
         for i, xml in enumerate(sheet_xml, start=1):
