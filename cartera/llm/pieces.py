@@ -28,6 +28,8 @@ from cartera.llm.words import slices
 from cartera.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space in pieces
+# Pairs of pieces whose compatibility a worker remembers; it starts anew beyond.
+KEPT_PAIRS = 1_000_000
 
 
 class PieceModel:
@@ -53,7 +55,7 @@ class PieceModel:
             if self._merged(piece) == [piece]:
                 self._automaton.add_word(piece, (i, len(piece)))
         self._automaton.make_automaton()
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits: dict[int, bool] = {}
         contents = [
             bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
             else " ⁇ ".encode() if model.is_unknown(i)
@@ -77,8 +79,10 @@ class PieceModel:
 
     def _compatible(self, left: int, right: int) -> bool:
         """Whether two pieces stay as they are when they stand side by side."""
-        pair = (left, right)
+        pair = left << 32 | right
         if pair not in self._fits:
+            if len(self._fits) >= KEPT_PAIRS:
+                self._fits = {}
             a, b = self._pieces[left], self._pieces[right]
             self._fits[pair] = self._merged(a + b) == [a, b]
         return self._fits[pair]

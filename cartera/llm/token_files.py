@@ -54,7 +54,7 @@ class WordTokenizer:
     def _run(self, run: str) -> list[int]:
         """Ids of letters only or of punctuation only, which nothing splits."""
         if run not in self._runs:
-            if len(self._runs) > 500_000:
+            if len(self._runs) > 200_000:
                 self._runs = {"": []}
             letters = run if run.isascii() else "".join(map(self._letters.__getitem__, run))
             self._runs[run] = [t.id for t in self._model.tokenize(letters)]

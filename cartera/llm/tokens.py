@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Callable, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
-# Distinct strings whose ids a worker keeps; the store starts anew beyond.
-KEPT_STRINGS = 1_000_000
+# Distinct strings whose ids a worker keeps; the older half stays beyond.
+KEPT_STRINGS = 500_000
 
 
 def packed(ids: Sequence[int]) -> bytes:
@@ -43,11 +44,11 @@ class Codebook:
         found = list(map(self._known.get, words))
         missing = [i for i, ids in enumerate(found) if ids is None]
         if missing:
-            if len(self._known) + len(missing) > KEPT_STRINGS:
-                self._known = {}
             new = [words[i] for i in missing]
             for i, word, ids in zip(missing, new, self._encode(new), strict=True):
                 found[i] = self._known[word] = ids
+            if len(self._known) > KEPT_STRINGS:
+                self._known = dict(islice(self._known.items(), KEPT_STRINGS // 2))  # the first are the common ones
         flat = np.frombuffer(b"".join(found), "<u4")
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         starts = np.cumsum(sizes) - sizes
