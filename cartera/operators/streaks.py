@@ -2,16 +2,15 @@
 
 Plan shape:
 
-* Balance rows are parsed once and collapsed to one row per (ID, cut-off)
-  with a partial aggregate before the shuffle, so repeated rows and a hot
-  customer never reach a single task.  The same collapsed frame yields the
-  calendar, the first cut-off of each customer and the observed balances.
-* The calendar is the set of distinct cut-off dates.  It holds one row per
-  date (at most 366 per year of range), so it is broadcast.
-* Instead of crossing every customer with every date and filtering, each
-  customer's active span is expanded to the months it covers and equi-joined
-  to the calendar by month, then trimmed to the span: the work is
-  proportional to the rows produced.
+* Balances meet the leaving dates first, so those of customers who never left
+  are dropped before anything is shuffled.  The rest are collapsed to one row
+  per (ID, cut-off) with a partial aggregate before the shuffle, so repeated
+  rows of a customer are folded where they are read.
+* The calendar is the set of distinct cut-off dates, read from that column
+  alone.  It holds at most 366 dates per year of range and reaches every
+  customer as one array.
+* A customer's history is its own balances together with the calendar dates of
+  its active span: no join with the calendar, and no pair outside a span.
 * A customer's history has at most one row per calendar date, so the window
   steps (gaps and islands) are bounded per partition whatever the skew of the
   raw table.
@@ -21,7 +20,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartera.functions.dates import date_literal, parse_date
@@ -42,33 +41,34 @@ def parse_cutoff_dates(rachas: DataFrame) -> DataFrame:
     )
 
 
+def dated_balances(rachas: DataFrame) -> DataFrame:
+    """ID, parsed cut-off and balance of the rows with a readable cut-off."""
+    return rachas.select(ID, parse_date(PERIOD).alias(PERIOD), "saldo").where(F.col(PERIOD).isNotNull())
+
+
 def observations(rachas: DataFrame) -> DataFrame:
     """One row per (ID, parsed cut-off) with the highest balance of its rows.
 
     Rows with an unreadable cut-off are dropped.  Rows with a NULL ID are kept
     as their own group, because their dates still belong to the calendar.
     """
-    return (
-        rachas.select(ID, parse_date(PERIOD).alias(PERIOD), "saldo")
-        .where(F.col(PERIOD).isNotNull())
-        .groupBy(ID, PERIOD)
-        .agg(F.max("saldo").alias("saldo"))
-    )
+    return dated_balances(rachas).groupBy(ID, PERIOD).agg(F.max("saldo").alias("saldo"))
+
+
+def _until(dated: DataFrame, as_of: str | _dt.date | None) -> DataFrame:
+    """Rows with a cut-off on or before ``as_of``, or all without one."""
+    return dated if as_of is None else dated.where(F.col(PERIOD) <= date_literal(as_of))
 
 
-def calendar_from(obs: DataFrame, as_of: str | _dt.date | None = None) -> DataFrame:
-    """Distinct cut-off dates of collapsed observations, optionally only those
-    on or before ``as_of``."""
-    cal = obs.select(PERIOD).distinct()
-    if as_of is not None:
-        cal = cal.where(F.col(PERIOD) <= date_literal(as_of))
-    return cal
+def _calendar_dates(dated: DataFrame) -> Column:
+    """The distinct cut-off dates of all rows as one array."""
+    return dated.select(PERIOD).distinct().agg(F.sort_array(F.collect_list(PERIOD))).scalar()
 
 
 def balance_calendar(rachas: DataFrame, as_of: str | _dt.date | None = None) -> DataFrame:
     """The periods of every history: distinct readable cut-off dates of any
     row, whatever its ID or balance.  No date is invented."""
-    return calendar_from(observations(rachas), as_of)
+    return _until(dated_balances(rachas), as_of).select(PERIOD).distinct()
 
 
 def balance_levels(rachas: DataFrame) -> DataFrame:
@@ -99,72 +99,44 @@ def exit_dates(retiros: DataFrame) -> DataFrame:
     )
 
 
-def calendar_grid(spans: DataFrame, calendar: DataFrame, start: str = "_desde", end: str = "_hasta") -> DataFrame:
-    """Rows (ID, cut-off) for every calendar date inside each span, inclusive.
-
-    Spans are clipped to the calendar's range, expanded to the months they
-    touch and joined to the broadcast calendar on the month, so no pair
-    outside a span is ever produced.  Empty spans give no rows.
-    """
-    bounds = calendar.agg(F.min(PERIOD).alias("lo"), F.max(PERIOD).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    clipped = spans.select(
-        "*",
-        F.greatest(F.col(start), lo).alias("_g_desde"),
-        F.least(F.col(end), hi).alias("_g_hasta"),
-    ).where(F.col("_g_desde") <= F.col("_g_hasta"))
-    months = clipped.select(
-        "*",
-        F.explode(
-            F.sequence(
-                F.trunc("_g_desde", "month"),
-                F.trunc("_g_hasta", "month"),
-                F.expr("INTERVAL 1 MONTH"),
-            )
-        ).alias("_mes"),
-    )
-    by_month = calendar.select(F.trunc(PERIOD, "month").alias("_mes"), PERIOD)
-    return (
-        months.join(F.broadcast(by_month), "_mes")
-        .where(F.col(PERIOD).between(F.col("_g_desde"), F.col("_g_hasta")))
-        .drop("_mes", "_g_desde", "_g_hasta")
-    )
-
-
-def active_spans(
-    obs: DataFrame,
-    exits: DataFrame,
-    calendar: DataFrame,
-    keep_active: bool = False,
-) -> DataFrame:
-    """Per customer: first observed cut-off (``_desde``), leaving date
-    (``fecha_retiro``) and the last period (``_hasta``).
-
-    Without a leaving date a customer is dropped, unless ``keep_active``
-    keeps it through the last calendar date.
-    """
-    firsts = obs.where(F.col(ID).isNotNull()).groupBy(ID).agg(F.min(PERIOD).alias("_desde"))
-    if keep_active:
-        last_cal = calendar.agg(F.max(PERIOD)).scalar()
-        spans = firsts.join(exits, ID, "left")
-        return spans.withColumn("_hasta", F.coalesce(F.col("fecha_retiro"), last_cal))
-    return firsts.join(exits, ID, "inner").withColumn("_hasta", F.col("fecha_retiro"))
-
-
 def history_from(
-    obs: DataFrame,
+    dated: DataFrame,
     exits: DataFrame,
     as_of: str | _dt.date | None = None,
     keep_active: bool = False,
 ) -> DataFrame:
-    """Gap-filled history from collapsed observations and one exit per ID."""
-    calendar = calendar_from(obs, as_of)
-    spans = active_spans(obs, exits, calendar, keep_active)
-    grid = calendar_grid(spans.select(ID, "_desde", "_hasta"), calendar)
-    balances = obs.where(F.col(ID).isNotNull())
-    return grid.join(balances, [ID, PERIOD], "left").select(
-        ID, PERIOD, balance_level("saldo").alias("nivel")
+    """Gap-filled history from balances with parsed cut-offs and one leaving
+    date per ID.
+
+    Customers without a leaving date are left out, unless ``keep_active`` keeps
+    them through the last calendar date.
+    """
+    dated = _until(dated, as_of)
+    customers = (
+        dated.where(F.col(ID).isNotNull())
+        .join(exits, ID, "left" if keep_active else "inner")
+        .groupBy(ID, PERIOD)
+        .agg(F.max("saldo").alias("saldo"), F.max("fecha_retiro").alias("fecha_retiro"))
+        .groupBy(ID)
+        .agg(
+            F.min(PERIOD).alias("_desde"),
+            F.max("fecha_retiro").alias("_hasta"),
+            F.collect_list(F.struct(PERIOD, "saldo")).alias("_saldos"),
+        )
+    )
+    no_balance = F.lit(None).cast(dated.schema["saldo"].dataType).alias("saldo")
+    filled = customers.withColumn("_fechas", _calendar_dates(dated)).withColumn(
+        "_saldos", F.concat("_saldos", F.transform("_fechas", lambda d: F.struct(d.alias(PERIOD), no_balance)))
+    )
+    active = F.filter(
+        "_saldos",
+        lambda p: (p[PERIOD] >= F.col("_desde")) & (F.col("_hasta").isNull() | (p[PERIOD] <= F.col("_hasta"))),
+    )
+    return (
+        filled.select(ID, F.inline(active))
+        .groupBy(ID, PERIOD)
+        .agg(F.max("saldo").alias("saldo"))
+        .select(ID, PERIOD, balance_level("saldo").alias("nivel"))
     )
 
 
@@ -177,33 +149,30 @@ def complete_history(
     """Gap-filled level for every customer and calendar date of its active
     span, from its first cut-off to its leaving date, both inclusive.
     Missing months are ``N0``.  Columns: identificacion, corte_mes, nivel."""
-    return history_from(observations(rachas), exit_dates(retiros), as_of, keep_active)
+    return history_from(dated_balances(rachas), exit_dates(retiros), as_of, keep_active)
 
 
 def active_periods(rachas: DataFrame, retiros: DataFrame) -> DataFrame:
     """Each departed customer's first cut-off, leaving date and the number of
     calendar dates between them (inclusive); empty spans are absent."""
-    obs = observations(rachas)
-    calendar = calendar_from(obs)
-    spans = active_spans(obs, exit_dates(retiros), calendar)
-    grid = calendar_grid(spans, calendar)
-    return grid.groupBy(ID, F.col("_desde").alias("primera_corte"), "fecha_retiro").agg(
-        F.count(F.lit(1)).alias("periodos")
+    dated = dated_balances(rachas)
+    spans = (
+        dated.join(exit_dates(retiros), ID)
+        .groupBy(ID)
+        .agg(F.min(PERIOD).alias("primera_corte"), F.max("fecha_retiro").alias("fecha_retiro"))
+    )
+    active = F.filter("_fechas", lambda d: d.between(F.col("primera_corte"), F.col("fecha_retiro")))
+    return (
+        spans.withColumn("_fechas", _calendar_dates(dated))
+        .select(*spans.columns, F.size(active).cast("bigint").alias("periodos"))
+        .where("periodos > 0")
     )
 
 
 def period_grid(rachas: DataFrame) -> DataFrame:
     """Every distinct non-null ID of the balance table at every calendar date."""
-    obs = observations(rachas)
-    calendar = calendar_from(obs)
     ids = rachas.where(F.col(ID).isNotNull()).select(ID).distinct()
-    bounds = calendar.agg(F.min(PERIOD).alias("lo"), F.max(PERIOD).alias("hi"))
-    spans = ids.select(
-        ID,
-        bounds.select("lo").scalar().alias("_desde"),
-        bounds.select("hi").scalar().alias("_hasta"),
-    )
-    return calendar_grid(spans, calendar).select(ID, PERIOD)
+    return ids.select(ID, F.explode(_calendar_dates(dated_balances(rachas))).alias(PERIOD))
 
 
 def _by_period():

@@ -56,3 +56,21 @@ def test_windows_are_partitioned_by_customer(spark, sf001, job):
     windows = [line for line in text.splitlines() if "Window [" in line]
     # Window [functions], [partition keys], [order keys]: the keys start with the customer ID.
     assert windows and all("], [identificacion" in line for line in windows)
+
+
+def test_streaks_read_balances_twice_and_drop_remaining_customers_first(spark, sf001):
+    text = plan_text(balances.longest_streak(spark, sf001))
+    scans = {line.split("FileScan")[1].split("Batched")[0] for line in text.splitlines() if "rachas.parquet" in line}
+    assert len({"saldo" in s for s in scans}) == len(scans) == 2  # the balances, and the cut-offs alone
+    # From the scan of the balances upwards, the leaving dates come before any shuffle.
+    lines = text.splitlines()
+    scan = next(i for i, line in enumerate(lines) if "rachas.parquet" in line and "saldo" in line)
+    above = [line for line in reversed(lines[:scan]) if "Join" in line or "Exchange hash" in line]
+    assert "BroadcastHashJoin" in above[0]
+
+
+def test_customers_without_id_stay_out_of_the_join(spark, sf001):
+    text = plan_text(spending.top_categories(spark, sf001))
+    scans = [line for line in text.splitlines() if "clientes.parquet" in line]
+    assert sum("PushedFilters: [IsNotNull(identificacion)]" in s for s in scans) == 1
+    assert sum("PushedFilters: [IsNull(identificacion)]" in s for s in scans) == 1
