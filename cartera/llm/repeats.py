@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartera.llm.storage import stored
@@ -187,9 +187,15 @@ def remove_repeats(documents: DataFrame, width: int = PASSAGE_WORDS) -> DataFram
     suspects = stored(documents.join(candidates, "doc_id"), "passage-candidates")
 
     windows = suspects.mapInArrow(_full_windows(width), f"doc_id {kind}, start int, first long, second int")
-    same = Window.partitionBy("first", "second").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    origins = stored(
+        windows.groupBy("first", "second")
+        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        .where("low < high")
+        .select("first", "second", "low"),
+        "passage-origins",
+    )
     repeats = (
-        windows.withColumn("low", F.first("doc_id").over(same))
+        windows.join(origins, ["first", "second"])
         .where("doc_id > low")
         .groupBy("doc_id")
         .agg(F.collect_list("start").alias("repeats"))
