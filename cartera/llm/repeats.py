@@ -164,7 +164,9 @@ def remove_repeats(documents: DataFrame, width: int = PASSAGE_WORDS) -> DataFram
     )
     # Documents with the same words need one representative: the first of them
     # has every window of the others.
-    firsts = prints.groupBy("words_sha256").agg(F.min("doc_id").alias("first_id"))
+    # They are written, so that the join with them has a shuffle of its own,
+    # whose large partitions Spark can split.
+    firsts = stored(prints.groupBy("words_sha256").agg(F.min("doc_id").alias("first_id")), "passage-firsts")
     classes = stored(
         prints.select("doc_id", "n_words", "words_sha256").join(firsts, "words_sha256"), "passage-classes"
     )
