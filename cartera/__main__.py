@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import argparse
 
-from cartera.plans import balances, exercises, profiles, sheets, spending
+from cartera.plans import balances, customers, exercises, profiles, sheets, spending
 from cartera.session import build_session
 
 # Jobs that read a folder of tables and return a result frame, by name.
@@ -31,6 +31,7 @@ JOBS = {
                     "balance_duplicates"]),
         (sheets, ["null_tokens_to_null", "scrub_delimiter", "infer_column_types"]),
         (exercises, ["customer_overview"]),
+        (customers, ["category_affinity", "unusual_purchases", "customer_survival"]),
     )
     for name in names
 }

@@ -90,3 +90,19 @@ def classify_purchases(purchases: DataFrame, customers: DataFrame, categories: D
         .when(F.col("id_transaccion").isNull(), F.lit("id"))
     )
     return j.select(*purchases.columns, motivo.alias("motivo"))
+
+
+def compare_extracts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that occur a different number of times in two extracts.
+
+    No column identifies a row, so whole rows are compared, NULL equalling
+    NULL: a changed row is one row removed and one added.  ``filas_antes``
+    and ``filas_despues`` count the row in each extract.
+    """
+    both = before.select("*", F.lit(1).alias("_antes"), F.lit(0).alias("_despues")).unionByName(
+        after.select("*", F.lit(0).alias("_antes"), F.lit(1).alias("_despues")))
+    return (
+        both.groupBy(before.columns)
+        .agg(F.sum("_antes").alias("filas_antes"), F.sum("_despues").alias("filas_despues"))
+        .where("filas_antes != filas_despues")
+    )
