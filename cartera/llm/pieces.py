@@ -30,6 +30,9 @@ from cartera.sources.tables import read_table
 SPACE = "▁"  # stands for a space in pieces
 # Pairs of pieces whose compatibility a worker remembers; it starts anew beyond.
 KEPT_PAIRS = 1_000_000
+# Distinct segments whose ids a worker keeps.  More save little time: most of
+# the others are rare.
+KEPT_SEGMENTS = 200_000
 
 
 class PieceModel:
@@ -65,7 +68,7 @@ class PieceModel:
         self._content = np.frombuffer(b"".join(contents), np.uint8)
         self._size = np.array([len(c) for c in contents])
         self._start = np.cumsum(self._size) - self._size
-        self.codebook = Codebook(lambda segments: [self._encode_segment(SPACE + s) for s in segments])
+        self.codebook = Codebook(lambda segments: [self._encode_segment(SPACE + s) for s in segments], KEPT_SEGMENTS)
 
     def _merged(self, text: str) -> list[str]:
         """Merge the best-scored adjacent pair, the first of equals, until none is left."""

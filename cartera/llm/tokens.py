@@ -9,7 +9,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 
-# Distinct strings whose ids a worker keeps; the older half stays beyond.
+# Distinct strings whose ids a worker keeps by default.
 KEPT_STRINGS = 500_000
 
 
@@ -28,11 +28,13 @@ class Codebook:
     """Ids of strings, encoded when first seen.
 
     ``encode`` takes a list of new strings and returns the ids of each as bytes
-    of little-endian unsigned 32-bit integers.
+    of little-endian unsigned 32-bit integers.  Beyond ``kept`` distinct strings,
+    the later half is forgotten.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]) -> None:
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], kept: int = KEPT_STRINGS) -> None:
         self._encode = encode
+        self._kept = kept
         self._known: dict[str, bytes] = {}
 
     def ids(self, strings: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,8 +49,8 @@ class Codebook:
             new = [words[i] for i in missing]
             for i, word, ids in zip(missing, new, self._encode(new), strict=True):
                 found[i] = self._known[word] = ids
-            if len(self._known) > KEPT_STRINGS:
-                self._known = dict(islice(self._known.items(), KEPT_STRINGS // 2))  # the first are the common ones
+            if len(self._known) > self._kept:
+                self._known = dict(islice(self._known.items(), self._kept // 2))  # the first are the common ones
         flat = np.frombuffer(b"".join(found), "<u4")
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         starts = np.cumsum(sizes) - sizes
