@@ -1,9 +1,9 @@
 """Finding benchmark items in documents, reworded ones too.
 
-Passages of the benchmark are TF-IDF vectors, which a randomised singular value
-decomposition turns into short ones.  Every passage of every document is
-projected into the same space and compared with all of the benchmark's by
-cosine.  Where one comes near, the longest common subsequence of words decides:
+Passages of the benchmark are TF-IDF vectors, which a singular value
+decomposition turns into short ones, a block of passages at a time and without
+loss.  Every passage of every document is projected into the same spaces and
+compared with all of the benchmark's by cosine.  Where one comes near, the longest common subsequence of words decides:
 most of the item must stand there in order, or a good part of it together with
 its answer.
 """
@@ -26,7 +26,8 @@ from cartera.sources.tables import read_table
 
 # Passages are two steps long and begin every step.
 STEP = 16
-DIMENSIONS = 256
+# Passages that are decomposed together, into as many dimensions as they span.
+BLOCK = 256
 # Least cosine of a document's passage and a benchmark's for a closer look.
 NEAR = 0.4
 # Share of an item's words that must stand in order; and where its answer, by
@@ -64,17 +65,25 @@ def _contains(text: list[str], part: list[str]) -> bool:
     return any(text[i : i + len(part)] == part for i in range(len(text) - len(part) + 1))
 
 
+@dataclass
+class Block:
+    """Passages of the benchmark in the space that they span."""
+
+    place: np.ndarray  # row of each vocabulary word in the basis; -1 for words not in the block
+    basis: np.ndarray
+    passages: np.ndarray
+    owner: np.ndarray  # item of each passage
+
+
 @dataclass
 class LeakIndex:
-    """The benchmark's items and their passages in the space of the decomposition."""
+    """The benchmark's items and the blocks of their passages."""
 
     items: list[tuple[int, list[str], list[str]]]  # item_id, words, answer
     numbers: list[list[int]]  # each item's words by their place in the vocabulary
     vocabulary: pa.Array
     rarity: np.ndarray  # of each vocabulary word, then of any other
-    basis: np.ndarray
-    passages: np.ndarray
-    owner: np.ndarray  # item of each passage
+    blocks: list[Block]
 
 
 def _document_counts(vocabulary: pa.Array):
@@ -96,33 +105,18 @@ def _document_counts(vocabulary: pa.Array):
     return run
 
 
-def _decompose(passages: DataFrame, width: int) -> np.ndarray:
-    """Leading right singular vectors of passages given as ``words, weights``.
-
-    A random projection of the words is multiplied by the passages and their
-    transpose, in tasks that each hold one product, until it settles on the
-    leading directions.
-    """
-
-    def times(matrix: np.ndarray) -> np.ndarray:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            product = np.zeros(matrix.shape)
-            for batch in batches:
-                for words, weights in zip(batch["words"].to_pylist(), batch["weights"].to_pylist(), strict=True):
-                    row = np.array(weights)
-                    product[words] += row[:, None] * (row @ matrix[words])
-            yield pa.RecordBatch.from_arrays([pa.array([product.tobytes()], pa.binary())], ["product"])
-
-        total = np.zeros(matrix.shape)
-        for part in passages.mapInArrow(run, "product binary").toLocalIterator():
-            total += np.frombuffer(part.product).reshape(matrix.shape)
-        return total
-
-    basis = np.random.default_rng(5).standard_normal((width, min(width, DIMENSIONS)))
-    for _ in range(3):
-        basis = np.linalg.qr(times(basis))[0]
-    _, directions = np.linalg.eigh(basis.T @ times(basis))
-    return basis @ directions
+def _decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Right singular vectors of each block, whose rows are ``words, weights``."""
+    for batch in batches:
+        for number, rows in zip(batch["block"].to_pylist(), batch["rows"].to_pylist(), strict=True):
+            words = np.unique(np.concatenate([r["words"] for r in rows]))
+            matrix = np.zeros((len(rows), len(words)))
+            for line, r in zip(matrix, rows, strict=True):
+                line[np.searchsorted(words, r["words"])] = r["weights"]
+            _, sizes, directions = np.linalg.svd(matrix, full_matrices=False)
+            basis = directions[sizes > 1e-9 * sizes[0]].T.astype(np.float32)
+            columns = [pa.array([number]), pa.array([words.tolist()]), pa.array([basis.tobytes()], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "words", "basis"])
 
 
 def build_index(documents: DataFrame, benchmark: DataFrame) -> LeakIndex | None:
@@ -153,11 +147,18 @@ def build_index(documents: DataFrame, benchmark: DataFrame) -> LeakIndex | None:
             held, times = np.unique([number[w] for w in words[start : start + 2 * STEP]], return_counts=True)
             weights = times * rarity[held]
             cut.append((i, held.tolist(), (weights / np.linalg.norm(weights)).tolist()))
-    passages = spark.createDataFrame(cut, "item int, words array<int>, weights array<double>")
-    basis = _decompose(passages, size).astype(np.float32)
-    projected = np.array([np.array(weights) @ basis[words] for _, words, weights in cut], np.float32)
+    parts = [cut[i : i + BLOCK] for i in range(0, len(cut), BLOCK)]
+    rows = [(i, [(words, weights) for _, words, weights in part]) for i, part in enumerate(parts)]
+    sets = spark.createDataFrame(rows, "block long, rows array<struct<words: array<long>, weights: array<double>>>")
+    blocks = []
+    for r in sets.mapInArrow(_decompose, "block long, words array<long>, basis binary").toLocalIterator():
+        place = np.full(size + 1, -1)
+        place[r.words] = np.arange(len(r.words))
+        basis = np.frombuffer(r.basis, np.float32).reshape(len(r.words), -1)
+        passages = np.array([np.array(weights) @ basis[place[words]] for _, words, weights in parts[r.block]], np.float32)
+        blocks.append(Block(place, basis, passages, np.array([i for i, _, _ in parts[r.block]])))
     numbers = [[number[w] for w in words] for _, words, _ in items]
-    return LeakIndex(items, numbers, vocabulary, rarity, basis, projected, np.array([i for i, _, _ in cut]))
+    return LeakIndex(items, numbers, vocabulary, rarity, blocks)
 
 
 def _near_passages(index: LeakIndex, bounds: np.ndarray, known: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -176,16 +177,18 @@ def _near_passages(index: LeakIndex, bounds: np.ndarray, known: np.ndarray, rari
         sizes = ends[part] - starts[part]
         at = spread(starts[part], sizes)
         rows = np.repeat(np.arange(len(part)), sizes)
-        held = known[at] < len(index.vocabulary)
-        at, rows = at[held], rows[held]
-        if not len(at):
-            continue
-        filled, first = np.unique(rows, return_index=True)
-        vectors = np.add.reduceat(index.basis[known[at]] * rarity[at, None].astype(np.float32), first)
-        cosines = (vectors @ index.passages.T) / np.sqrt(whole[part[filled]])[:, None]
-        row, passage = np.nonzero(cosines >= NEAR)
-        chosen = part[filled[row]]
-        found.append((starts[chosen], ends[chosen], index.owner[passage], cosines[row, passage]))
+        for block in index.blocks:
+            places = block.place[known[at]]
+            held = np.flatnonzero(places >= 0)
+            if not len(held):
+                continue
+            filled, first = np.unique(rows[held], return_index=True)
+            weights = rarity[at[held], None].astype(np.float32)
+            vectors = np.add.reduceat(block.basis[places[held]] * weights, first)
+            cosines = (vectors @ block.passages.T) / np.sqrt(whole[part[filled]])[:, None]
+            row, passage = np.nonzero(cosines >= NEAR)
+            chosen = part[filled[row]]
+            found.append((starts[chosen], ends[chosen], block.owner[passage], cosines[row, passage]))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 4
 
 

@@ -47,3 +47,14 @@ def test_reworded_items(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(documents, benchmark).collect()} == {(0, 7), (1, 7)}
     assert find_leaks(documents, benchmark.where("item_id > 7")).count() == 0
     assert find_leaks(documents.limit(0), benchmark).count() == 0
+
+
+def test_every_copy_from_a_large_benchmark_is_found(spark):
+    # Made-up items of random words, each copied into a document of its own.
+    rng = random.Random(3)
+    items = [" ".join(f"w{int(6000 * rng.random() ** 2)}" for _ in range(32)) for _ in range(1200)]
+    filler = lambda: " ".join(f"x{rng.randrange(5000)}" for _ in range(32))
+    documents = spark.createDataFrame([(i, f"{filler()} {t} {filler()}") for i, t in enumerate(items)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(documents, benchmark).collect()}
+    assert found == {(i, i) for i in range(len(items))}
