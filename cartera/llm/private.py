@@ -20,7 +20,8 @@ ROUNDS = 8
 # Each kind of value and how it looks.  Order matters: the first that fits wins.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9])",
-    "token": r"(?<![0-9A-Za-z])[0-9a-f]{32,128}+(?![0-9A-Za-z])",
+    # More than 128 characters are a token only with a letter.
+    "token": r"(?<![0-9A-Za-z])(?![0-9]{129,}+(?![A-Za-z]))[0-9a-fA-F]{32,}+(?![0-9A-Za-z])",
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])",
     "date": r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9/-])",
     "phone": r"(?<![0-9])\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}(?![0-9])",
@@ -126,12 +127,21 @@ def _ip(value: Column, key: str) -> Column:
     return F.when(F.forall(octets, lambda o: o < 256), F.array_join(parts, ".")).otherwise(value)
 
 
+def _token(value: Column, key: str) -> Column:
+    """As many hexadecimal digits, in upper case if the token is."""
+    parts = F.sequence(F.lit(1), F.ceil(F.length(value) / 128).cast("int"))
+    # The number of the part is left out of the first.
+    digest = lambda i: F.sha2(F.concat_ws("|", F.lit(key), F.lit("token"), F.lower(value), F.when(i > 1, i.cast("string"))), 512)
+    mixed = F.substr(F.array_join(F.transform(parts, digest), ""), F.lit(1), F.length(value))
+    return F.when(value.rlike("[A-F]") & ~value.rlike("[a-f]"), F.upper(mixed)).otherwise(mixed)
+
+
 def _pseudonym(kind: Column, value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     keyed = F.sha2(F.concat_ws("|", F.lit(key), kind, F.lower(value)), 512)
     return (
         F.when(kind == "email", F.concat(F.lit("u"), F.substring(keyed, 1, 16), F.lit("@example.org")))
-        .when(kind == "token", F.substr(keyed, F.lit(1), F.length(value)))
+        .when(kind == "token", _token(value, key))
         .when(kind == "ip", _ip(value, key))
         .when(kind == "date", _date(value, key))
         .when(kind == "card", _card(value, key))
@@ -144,7 +154,7 @@ def _kind(value: Column) -> Column:
     return (
         F.when(value.contains("@"), "email")
         .when(value.startswith("+"), "phone")
-        .when(value.rlike(r"^[0-9a-f]{32,}$"), "token")
+        .when(value.rlike(r"^[0-9a-fA-F]{32,}$"), "token")
         .when(value.contains("."), "ip")
         .when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$|/"), "date")
         .when(value.rlike(r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), "social")

@@ -47,6 +47,20 @@ def test_made_up_personal_data_keeps_its_format(spark):
     assert found(spark, text, key="other")[0][0] != new
 
 
+def test_tokens_of_any_case_and_length(spark):
+    # Made-up access tokens.
+    token = "9233a8ecede43f42c939b6405768150e04115905"
+    tokens = [token, token.upper(), token * 5, token.upper() * 5, token[:20] + token[20:].upper()]
+    new = []
+    for text, values in found(spark, *(f'TOKEN = "{t}".' for t in tokens)):
+        ((kind, old, pseudonym),) = values
+        assert kind == "token" and text == f'TOKEN = "{pseudonym}".'
+        assert len(pseudonym) == len(old) and pseudonym.lower() != old.lower()
+        new.append(pseudonym)
+    assert new[1] == new[0].upper() != new[0] and new[3] == new[2].upper() != new[2]
+    assert new[2][:72] != new[2][128:]
+
+
 def test_texts_without_valid_values_stay(spark):
     texts = ["", None, "version 1.2.3.999", "2023-02-30", "1 2 3 @ b", "x" * 100_000, "9" * 5000, "no data"]
     assert [t for t, _ in found(spark, *texts)] == texts
