@@ -1,17 +1,21 @@
 """Finding benchmark items in documents, reworded ones too.
 
-Passages of the benchmark are TF-IDF vectors, which a singular value
-decomposition turns into short ones, a block of passages at a time and without
-loss.  Every passage of every document is projected into the same spaces and
-compared with all of the benchmark's by cosine.  Where one comes near, the longest common subsequence of words decides:
-most of the item must stand there in order, or a good part of it together with
-its answer.
+An item counts as found where most of its words stand in order, or a good part
+of them together with its answer; the longest common subsequence of words tells.
+To compare only stretches of text that can hold an item, the words of items and
+of short steps of text are weighted by rarity, and a singular value decomposition
+turns the items into short vectors without loss.  The product of an item and the
+steps of a stretch is at least the weight of the words they share, whatever else
+stands there.  Where it is below the least weight that a found item can have,
+the item cannot be there.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +28,14 @@ from cartera.llm.tokens import spread
 from cartera.llm.words import slices, split_words
 from cartera.sources.tables import read_table
 
-# Passages are two steps long and begin every step.
+# Words in a step of text.  Items are looked for in stretches of whole steps that
+# cover any run of twice their length.
 STEP = 16
-# Passages that are decomposed together, into as many dimensions as they span.
-BLOCK = 256
-# Least cosine of a document's passage and a benchmark's for a closer look.
-NEAR = 0.4
+# Items that are decomposed together, into as many dimensions as they span.  The
+# fewer, the fewer stretches of text have a telling word of any.
+BLOCK = 32
+# Steps of text compared at once; bounds a task's memory.
+COMPARED_STEPS = 16_384
 # Share of an item's words that must stand in order; and where its answer, by
 # default its last words, stands there too.
 COPIED, REWORDED = 0.8, 0.6
@@ -61,28 +67,60 @@ def common_words(item: list, text: list) -> int:
     return len(item) - free.bit_count()
 
 
-def _contains(text: list[str], part: list[str]) -> bool:
+def _contains(text: list[int], part: list[int]) -> bool:
     return any(text[i : i + len(part)] == part for i in range(len(text) - len(part) + 1))
 
 
+@dataclass
+class Item:
+    """A benchmark item, its words given by their places in the vocabulary."""
+
+    item_id: object
+    words: list[int]
+    answer: list[int]
+
+    @property
+    def steps(self) -> int:
+        """Steps of text that cover any run of twice the item's length."""
+        outside = len(self.answer) if set(self.answer) - set(self.words) else 0
+        return -(-2 * (len(self.words) + outside) // STEP) + 1
+
+    def least_weight(self, weights: np.ndarray) -> float:
+        """The least weight of the item's words in a text where it is found."""
+        answer, rest = Counter(self.answer) & Counter(self.words), Counter(self.words)
+        rest -= answer
+        needed = [np.sort(weights[list(words.elements())]) for words in (Counter(self.words), rest)]
+        copied, reworded = (ceil(share * len(self.words) - 1e-9) for share in (COPIED, REWORDED))
+        with_answer = weights[list(answer.elements())].sum() + needed[1][: max(reworded - answer.total(), 0)].sum()
+        return min(needed[0][:copied].sum(), with_answer)
+
+    def telling_words(self, weights: np.ndarray) -> list[int]:
+        """Rare words, at least one of which is in every text where the item is found."""
+        missing = len(self.words) - ceil(COPIED * len(self.words) - 1e-9)
+        rarest = sorted(self.words, key=lambda w: -weights[w])[: missing + 1]
+        return [*rarest, max(self.answer, key=lambda w: weights[w])]
+
+
 @dataclass
 class Block:
-    """Passages of the benchmark in the space that they span."""
+    """Items of similar length in the space that they span."""
 
+    items: np.ndarray  # places in the index
+    steps: int  # of the longest item
+    least: np.ndarray  # least weight of each item
+    telling: np.ndarray  # whether each vocabulary word is a telling one of an item
     place: np.ndarray  # row of each vocabulary word in the basis; -1 for words not in the block
     basis: np.ndarray
-    passages: np.ndarray
-    owner: np.ndarray  # item of each passage
+    vectors: np.ndarray
 
 
 @dataclass
 class LeakIndex:
-    """The benchmark's items and the blocks of their passages."""
+    """The benchmark's items and the blocks they are compared in."""
 
-    items: list[tuple[int, list[str], list[str]]]  # item_id, words, answer
-    numbers: list[list[int]]  # each item's words by their place in the vocabulary
+    items: list[Item]
     vocabulary: pa.Array
-    rarity: np.ndarray  # of each vocabulary word, then of any other
+    rarity: np.ndarray  # of each vocabulary word
     blocks: list[Block]
 
 
@@ -106,7 +144,7 @@ def _document_counts(vocabulary: pa.Array):
 
 
 def _decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Right singular vectors of each block, whose rows are ``words, weights``."""
+    """Right singular vectors of each block of items, given as ``words, weights``."""
     for batch in batches:
         for number, rows in zip(batch["block"].to_pylist(), batch["rows"].to_pylist(), strict=True):
             words = np.unique(np.concatenate([r["words"] for r in rows]))
@@ -114,11 +152,32 @@ def _decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for line, r in zip(matrix, rows, strict=True):
                 line[np.searchsorted(words, r["words"])] = r["weights"]
             _, sizes, directions = np.linalg.svd(matrix, full_matrices=False)
-            basis = directions[sizes > 1e-9 * sizes[0]].T.astype(np.float32)
+            basis = directions[sizes > 1e-9 * sizes[0]].T
             columns = [pa.array([number]), pa.array([words.tolist()]), pa.array([basis.tobytes()], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["block", "words", "basis"])
 
 
+def _blocks(spark: SparkSession, items: list[Item], weights: np.ndarray) -> Iterator[Block]:
+    """Cut the items into blocks of similar length and least weight."""
+    least = np.array([item.least_weight(weights**2) for item in items])
+    alike: dict[tuple[int, int], list[int]] = {}
+    for i, item in enumerate(items):
+        alike.setdefault((item.steps.bit_length(), int(np.log10(least[i]))), []).append(i)
+    parts = [same[i : i + BLOCK] for same in alike.values() for i in range(0, len(same), BLOCK)]
+    held = [np.unique(item.words) for item in items]
+    rows = [(b, [(held[i].tolist(), weights[held[i]].tolist()) for i in part]) for b, part in enumerate(parts)]
+    sets = spark.createDataFrame(rows, "block long, rows array<struct<words: array<long>, weights: array<double>>>")
+    for r in sets.mapInArrow(_decompose, "block long, words array<long>, basis binary").toLocalIterator():
+        part = parts[r.block]
+        place = np.full(len(weights) + 1, -1)
+        place[r.words] = np.arange(len(r.words))
+        basis = np.frombuffer(r.basis).reshape(len(r.words), -1) * weights[r.words, None]
+        vectors = np.array([basis[place[held[i]]].sum(axis=0) for i in part])
+        telling = np.zeros(len(weights) + 1, bool)
+        telling[[w for i in part for w in items[i].telling_words(weights)]] = True
+        yield Block(np.array(part), max(items[i].steps for i in part), least[part], telling, place, basis, vectors)
+
+
 def build_index(documents: DataFrame, benchmark: DataFrame) -> LeakIndex | None:
     """Index a benchmark of ``item_id, text`` and, if it has one, ``answer``.
 
@@ -129,67 +188,61 @@ def build_index(documents: DataFrame, benchmark: DataFrame) -> LeakIndex | None:
     spark = documents.sparkSession
     answer = benchmark["answer"] if "answer" in benchmark.columns else F.lit(None).cast("string")
     rows = benchmark.select("item_id", "text", answer.alias("answer")).where("item_id IS NOT NULL").collect()
-    items = [(r.item_id, w, plain_words(r.answer) or w[-ANSWER_WORDS:]) for r in rows if (w := plain_words(r.text))]
-    if not items:
+    texts = [(r.item_id, w, plain_words(r.answer) or w[-ANSWER_WORDS:]) for r in rows if (w := plain_words(r.text))]
+    if not texts:
         return None
-    vocabulary = pa.array(sorted({w for _, words, _ in items for w in words}))
+    vocabulary = pa.array(sorted({w for _, words, answer in texts for w in words + answer}))
     size = len(vocabulary)
     counted = documents.select("text").mapInArrow(_document_counts(vocabulary), "word long, n long")
     counts = np.zeros(size + 1)
     for r in counted.groupBy("word").agg(F.sum("n").alias("n")).collect():  # one row per benchmark word
         counts[r.word] = r.n
-    rarity = np.log((counts[-1] + 1) / (np.append(counts[:-1], 0) + 1)) + 0.1
-
+    rarity = np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 0.1
     number = {w: i for i, w in enumerate(vocabulary.to_pylist())}
-    cut = []
-    for i, (_, words, _) in enumerate(items):
-        for start in range(0, max(len(words) - STEP, 1), STEP):
-            held, times = np.unique([number[w] for w in words[start : start + 2 * STEP]], return_counts=True)
-            weights = times * rarity[held]
-            cut.append((i, held.tolist(), (weights / np.linalg.norm(weights)).tolist()))
-    parts = [cut[i : i + BLOCK] for i in range(0, len(cut), BLOCK)]
-    rows = [(i, [(words, weights) for _, words, weights in part]) for i, part in enumerate(parts)]
-    sets = spark.createDataFrame(rows, "block long, rows array<struct<words: array<long>, weights: array<double>>>")
-    blocks = []
-    for r in sets.mapInArrow(_decompose, "block long, words array<long>, basis binary").toLocalIterator():
-        place = np.full(size + 1, -1)
-        place[r.words] = np.arange(len(r.words))
-        basis = np.frombuffer(r.basis, np.float32).reshape(len(r.words), -1)
-        passages = np.array([np.array(weights) @ basis[place[words]] for _, words, weights in parts[r.block]], np.float32)
-        blocks.append(Block(place, basis, passages, np.array([i for i, _, _ in parts[r.block]])))
-    numbers = [[number[w] for w in words] for _, words, _ in items]
-    return LeakIndex(items, numbers, vocabulary, rarity, blocks)
-
-
-def _near_passages(index: LeakIndex, bounds: np.ndarray, known: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Start, end, item and cosine of the passages near a benchmark's."""
-    lengths = np.diff(bounds)
-    steps = np.maximum(-(-lengths // STEP) - 1, lengths > 0)
-    starts = np.repeat(bounds[:-1], steps) + STEP * spread(np.zeros(len(steps), np.int64), steps)
-    ends = np.minimum(starts + 2 * STEP, np.repeat(bounds[1:], steps))
-    squares = np.concatenate(([0], np.cumsum(rarity**2)))
-    inside = np.concatenate(([0], np.cumsum(np.where(known < len(index.vocabulary), rarity, 0) ** 2)))
-    whole = squares[ends] - squares[starts]
-    # No cosine is larger than the share of a passage that the benchmark's words make up.
-    open_ = np.flatnonzero(inside[ends] - inside[starts] >= NEAR**2 * whole)
-    found = []
-    for part in np.array_split(open_, len(open_) // 4096 + 1):
-        sizes = ends[part] - starts[part]
-        at = spread(starts[part], sizes)
-        rows = np.repeat(np.arange(len(part)), sizes)
-        for block in index.blocks:
-            places = block.place[known[at]]
-            held = np.flatnonzero(places >= 0)
-            if not len(held):
-                continue
-            filled, first = np.unique(rows[held], return_index=True)
-            weights = rarity[at[held], None].astype(np.float32)
-            vectors = np.add.reduceat(block.basis[places[held]] * weights, first)
-            cosines = (vectors @ block.passages.T) / np.sqrt(whole[part[filled]])[:, None]
-            row, passage = np.nonzero(cosines >= NEAR)
-            chosen = part[filled[row]]
-            found.append((starts[chosen], ends[chosen], block.owner[passage], cosines[row, passage]))
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 4
+    items = [Item(i, [number[w] for w in words], [number[w] for w in answer]) for i, words, answer in texts]
+    return LeakIndex(items, vocabulary, rarity, list(_blocks(spark, items, rarity**2)))
+
+
+def _sums(values: np.ndarray, n: int) -> np.ndarray:
+    """Sum of each value and the ``n - 1`` after it, as far as there are any."""
+    total = np.concatenate((np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0)))
+    return total[np.minimum(np.arange(len(values)) + n, len(values))] - total[:-1]
+
+
+def _likely_places(index: LeakIndex, numbers: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Steps from which a stretch may hold an item, and the items.
+
+    ``starts`` are the places in ``numbers`` where steps begin.
+    """
+    lengths = np.diff(np.append(starts, len(numbers)))
+    step = np.repeat(np.arange(len(starts)), lengths)
+    for block in index.blocks:
+        told = np.bincount(step[block.telling[numbers]], minlength=len(starts))
+        open_ = np.flatnonzero(_sums(told, block.steps))
+        if not len(open_):
+            continue
+        # Steps that any of these stretches has.
+        needed = np.bincount(open_, minlength=len(starts) + 1)
+        needed -= np.bincount(np.minimum(open_ + block.steps, len(starts)), minlength=len(starts) + 1)
+        needed = np.flatnonzero(np.cumsum(needed[:-1]))
+        # A little less, for rounding.
+        least = 0.999 * block.least
+        for first in range(0, len(needed), COMPARED_STEPS):
+            # The last stretches reach into the steps of the next part.
+            part = needed[first : first + COMPARED_STEPS + block.steps]
+            places = block.place[numbers[spread(starts[part], lengths[part])]]
+            held = places >= 0
+            filled, begin = np.unique(np.repeat(np.arange(len(part)), lengths[part])[held], return_index=True)
+            products = np.zeros((len(part), len(block.items)))
+            products[filled] = np.add.reduceat(block.basis[places[held]], begin) @ block.vectors.T
+            row, item = np.nonzero(_sums(products, block.steps)[:COMPARED_STEPS] >= least)
+            yield part[row], block.items[item]
+
+
+def _cosine(index: LeakIndex, item: list[int], text: np.ndarray) -> float:
+    """Cosine of an item and a text over the words of the benchmark."""
+    a, b = (np.bincount(x, minlength=len(index.rarity)) * index.rarity for x in (item, text[text < len(index.rarity)]))
+    return float(a @ b / np.sqrt((a @ a) * (b @ b)))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -197,7 +250,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns a row for each document and item found in it: ``doc_id, item_id``,
     the ``share`` of the item's words that stand there in order, and the
-    ``cosine`` of the nearest passages.  Case and marks do not matter.  NULL and
+    ``cosine`` of the item and that stretch of text over the words of the
+    benchmark.  Case and marks do not matter.  NULL and
     empty texts hold nothing.
     """
     kind, item_kind = documents.schema["doc_id"].dataType, benchmark.schema["item_id"].dataType
@@ -212,25 +266,23 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         for batch in slices(batches):
             bounds, codes, vocabulary = split_words(batch["text"])
             plain = _plain(vocabulary)
-            other = len(index.vocabulary)
-            known = pc.fill_null(pc.index_in(plain, index.vocabulary), other).to_numpy()
-            rarity = np.where(pc.equal(plain, "").to_numpy(zero_copy_only=False), 0, index.rarity[known])
+            filled = pc.not_equal(plain, "").to_numpy(zero_copy_only=False)[codes]
+            bounds = np.concatenate(([0], np.cumsum(filled)))[bounds]
+            numbers = pc.fill_null(pc.index_in(plain, index.vocabulary), len(index.vocabulary)).to_numpy()[codes[filled]]
+            steps = -(-np.diff(bounds) // STEP)
+            starts = np.repeat(bounds[:-1], steps) + STEP * spread(np.zeros(len(steps), np.int64), steps)
+            owner = np.repeat(np.arange(len(steps)), steps)
             best: dict[tuple[int, int], tuple[float, float]] = {}
-            numbers = known[codes]
-            starts, ends, near, cosines = _near_passages(index, bounds, numbers, rarity[codes])
-            rows = np.searchsorted(bounds, starts, side="right") - 1
-            for row, start, end, item, cosine in zip(
-                *(x.tolist() for x in (rows, starts, ends, near, cosines)), strict=True
-            ):
-                _, words, answer = index.items[item]
-                around = slice(max(bounds[row], start - len(words)), min(bounds[row + 1], end + len(words)))
-                share = common_words(index.numbers[item], numbers[around].tolist()) / len(words)
-                if share >= COPIED or (
-                    share >= REWORDED and _contains([w for w in plain.take(pa.array(codes[around])).to_pylist() if w], answer)
-                ):
-                    best[row, item] = max(best.get((row, item), (0.0, 0.0)), (share, float(cosine)))
+            for places, found in _likely_places(index, numbers, starts):
+                for row, start, i in zip(owner[places].tolist(), starts[places].tolist(), found.tolist(), strict=True):
+                    item = index.items[i]
+                    around = numbers[start : min(start + STEP * item.steps, bounds[row + 1])]
+                    text = around.tolist()
+                    share = common_words(item.words, text) / len(item.words)
+                    if share >= COPIED or (share >= REWORDED and _contains(text, item.answer)):
+                        best[row, i] = max(best.get((row, i), (0.0, 0.0)), (share, _cosine(index, item.words, around)))
             rows = pa.array([row for row, _ in best], pa.int64())
-            ids = pa.array([index.items[item][0] for _, item in best], to_arrow_type(item_kind))
+            ids = pa.array([index.items[i].item_id for _, i in best], to_arrow_type(item_kind))
             share, cosine = (pa.array([b[i] for b in best.values()], pa.float64()) for i in (0, 1))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(rows), ids, share, cosine], ["doc_id", "item_id", "share", "cosine"]

@@ -2,6 +2,9 @@ import os
 import random
 import re
 
+import pyarrow as pa
+
+from cartera.llm import leaks
 from cartera.llm.leaks import benchmark_leaks, common_words, find_leaks
 from cartera.sources.tables import read_table
 
@@ -58,3 +61,37 @@ def test_every_copy_from_a_large_benchmark_is_found(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in find_leaks(documents, benchmark).collect()}
     assert found == {(i, i) for i in range(len(items))}
+
+
+def test_reworded_and_short_items_are_found_in_any_number_of_documents(spark, monkeypatch):
+    # Made-up items of common and rare words; a third of the words is replaced, the answer is not.
+    rng = random.Random(4)
+    common = [f"c{i}" for i in range(30)]
+    items = [[rng.choice(common) if rng.random() < 0.5 else f"w{rng.randrange(3000)}" for _ in range(n % 45 + 10)] for n in range(150)]
+    texts = []
+    for item in items:
+        text = list(item)
+        for place in rng.sample(range(len(item) - 4), int(0.33 * len(item))):
+            text[place] = f"x{rng.randrange(10**6)}"
+        filler = [[f"y{rng.randrange(10**6)}" for _ in range(rng.randrange(20, 60))] for _ in "ab"]
+        texts.append(" ".join(filler[0] + text + filler[1]))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    count = leaks._document_counts
+    for times in (1, 10**5):
+
+        def counted(vocabulary, times=times):
+            """Counts as if so many times more documents had none but the common words."""
+
+            def run(batches):
+                for batch in count(vocabulary)(batches):
+                    words = batch["word"].to_pylist()
+                    often = [w == len(vocabulary) or vocabulary[w].as_py() in common for w in words]
+                    n = [n * times if o else n for n, o in zip(batch["n"].to_pylist(), often, strict=True)]
+                    yield pa.RecordBatch.from_arrays([batch["word"], pa.array(n, pa.int64())], ["word", "n"])
+
+            return run
+
+        monkeypatch.setattr(leaks, "_document_counts", counted)
+        found = {(r.doc_id, r.item_id) for r in find_leaks(documents, benchmark).collect()}
+        assert {(i, i) for i in range(len(items))} <= found
