@@ -14,6 +14,7 @@ from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -109,7 +110,7 @@ class BytePairModel:
             order = np.argsort(found, kind="stable")
             left, found = left[order], found[order]
             cuts = np.flatnonzero(found != np.append(-1, found[:-1])).tolist()
-            for a, b in zip(cuts, [*cuts[1:], len(found)], strict=True):
+            for a, b in pairwise([*cuts, len(found)]):
                 rank = int(found[a])
                 if rank not in places:
                     places[rank] = []

@@ -26,12 +26,14 @@ def work_dir(spark: SparkSession, label: str) -> str:
         return f"{local}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, *folders: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 
+    Each value of the columns ``folders`` gets a folder of its own.
+
     This cuts the lineage: a lost executor costs a re-read, not a recomputation,
     and values that depend on partitioning stay the same for every reader.
     """
     folder = work_dir(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    df.write.partitionBy(*folders).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(df.columns)
