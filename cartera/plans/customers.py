@@ -1,5 +1,6 @@
 """Customer jobs over a folder of stored tables: one row per person, shared
-tastes, unusual purchases, debts after leaving and tables for sharing.
+tastes, unusual purchases, balances at each purchase, the risk of leaving, debts
+after leaving and tables for sharing.
 
 The ``*_SQL`` constants state the same results in DuckDB.  Tables are
 written as external Parquet tables under the warehouse.
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartera.functions.text import NULL_TOKENS
-from cartera.operators import customers
+from cartera.operators import customers, timeline
 from cartera.operators.sharing import pseudonymize
 from cartera.plans import sheets
 from cartera.plans.sqlparts import level_sql, parse_date_sql
@@ -48,6 +49,17 @@ def unusual_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return customers.unusual_purchases(read_table(spark, folder, "transacciones"))
 
 
+def balance_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Every purchase with the customer's latest balance on or before its date."""
+    return timeline.balance_at_purchase(read_table(spark, folder, "transacciones"), read_table(spark, folder, "rachas"))
+
+
+def exit_risk(spark: SparkSession, folder: str, corte: str = "2024-06-30", plazo: int = 90) -> DataFrame:
+    """How likely each current customer is to leave within ``plazo`` days of
+    ``corte``, beside whether it did."""
+    return timeline.exit_risk(*(read_table(spark, folder, t) for t in ("rachas", "retiros", "transacciones")), corte, plazo)
+
+
 def debt_after_exit(spark: SparkSession, folder: str, target: str = "cobranza_retirados") -> DataFrame:
     """Load the raw card sheet, then write the accounts of departed customers
     that still owe to ``target``."""
@@ -121,6 +133,14 @@ WITH purchases AS (
 SELECT p.*, r.valor_compra AS mediana
 FROM purchases p JOIN ranked r ON p.identificacion = r.identificacion AND r.i = (r.n + 1) // 2 AND r.n >= 10
 WHERE p.valor_compra > 20 * r.valor_compra"""
+BALANCE_AT_PURCHASE_SQL = f"""
+WITH levels AS (
+  SELECT identificacion, {parse_date_sql('corte_mes')} AS corte_mes, max(saldo) AS saldo
+  FROM rachas WHERE identificacion IS NOT NULL GROUP BY ALL HAVING corte_mes IS NOT NULL
+)
+SELECT t.*, l.corte_mes, l.saldo, CASE WHEN l.corte_mes IS NOT NULL THEN {level_sql('l.saldo')} END AS nivel
+FROM transacciones t ASOF LEFT JOIN levels l
+  ON t.identificacion = l.identificacion AND {parse_date_sql('t.fecha_transaccion')} >= l.corte_mes"""
 DEBT_AFTER_EXIT_SQL = f"""
 WITH cards AS (
   SELECT try_cast(identificacion AS BIGINT) AS identificacion,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartera.operators import profiling, quality
+from cartera.operators import keys, profiling, quality
 from cartera.plans.sqlparts import parse_date_sql
 from cartera.sinks import catalog
 from cartera.sources.tables import DOMAIN_TABLES, read_table
@@ -66,6 +66,17 @@ def category_names_per_code_max(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def key_discovery(spark: SparkSession, folder: str, tolerancia: float = keys.TOLERANCE) -> DataFrame:
+    """The smallest sets of columns that determine each other column of a table,
+    but for the share ``tolerancia`` of its rows."""
+    found = [
+        (name, *row)
+        for name in [*SPENDING_TABLES, "rachas", "retiros"]
+        for row in keys.determining_sets(read_table(spark, folder, name), tolerancia)
+    ]
+    return spark.createDataFrame(found, "tabla string, columnas string, determina string, excepciones long")
+
+
 def transaction_id_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
     """Non-null transaction numbers beside distinct ones."""
     return profiling.check_unique(read_table(spark, folder, "transacciones"), "id_transaccion")

@@ -15,6 +15,7 @@ JOBS = [
     (customers.customer_master, customers.CUSTOMER_MASTER_SQL),
     (customers.category_affinity, customers.CATEGORY_AFFINITY_SQL),
     (customers.unusual_purchases, customers.UNUSUAL_PURCHASES_SQL),
+    (customers.balance_at_purchase, customers.BALANCE_AT_PURCHASE_SQL),
     (customers.debt_after_exit, customers.DEBT_AFTER_EXIT_SQL),
     (customers.customer_survival, customers.CUSTOMER_SURVIVAL_SQL),
 ]

@@ -10,7 +10,7 @@ import tempfile
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from cartera.plans import balances, profiles, spending
+from cartera.plans import balances, customers as people, profiles, spending
 from fixtures import CATEGORIAS_SCHEMA, CLIENTES_SCHEMA, RACHAS_SCHEMA, RETIROS_SCHEMA, TRANSACCIONES_SCHEMA
 from helpers import assert_matches_sql
 
@@ -42,6 +42,7 @@ JOBS = [
     (profiles.duplicate_transaction_ids, profiles.DUPLICATE_TRANSACTION_IDS_SQL),
     (profiles.balance_duplicates, profiles.BALANCE_DUPLICATES_SQL),
     (profiles.card_status_fixed, profiles.CARD_STATUS_FIXED_SQL),
+    (people.balance_at_purchase, people.BALANCE_AT_PURCHASE_SQL),
     (balances.longest_streak, balances.LONGEST_STREAK_SQL),
     (balances.longest_streak_keep_active, balances.LONGEST_STREAK_KEEP_ACTIVE_SQL),
     (balances.complete_history, balances.COMPLETE_HISTORY_SQL),
