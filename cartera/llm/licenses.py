@@ -69,6 +69,8 @@ SENTENCES = [
 TEMPLATES = NOTICES + SENTENCES
 # Words of each template that the index holds.
 INDEXED_WORDS = 2
+# Low bits of a place that hold the template's number; the others are its start.
+TEMPLATE_BITS = 16
 
 
 def licence_words(text: Column) -> Column:
@@ -121,18 +123,19 @@ def find_licences(documents: DataFrame, templates: list[Template] | None = None)
         return found
 
     def starts(rank: int) -> Column:
-        """Where templates would begin, judged by their rarest words of a rank."""
+        """Where templates would begin, judged by their rarest words of a rank.
+
+        Start and template are packed into one number, which Spark hashes; arrays
+        of structs would be compared pair by pair.
+        """
         index = postings(rank)
-        entry = lambda n, at: F.struct(F.lit(n).alias("template"), F.lit(at).alias("at"))
+        entry = lambda n, at: F.lit(n - (at << TEMPLATE_BITS))
         lookup = _constant_map({w: F.array(*(entry(*e) for e in entries)) for w, entries in index.items()})
         hits = F.filter("rare", lambda h: h["word"].isin(list(index)))
         return F.flatten(
             F.transform(
                 hits,
-                lambda h: F.transform(
-                    lookup[h["word"]],
-                    lambda e: F.struct(e["template"].alias("template"), (h["at"] - e["at"]).alias("start")),
-                ),
+                lambda h: F.transform(lookup[h["word"]], lambda e: F.shiftleft(h["at"].cast("long"), TEMPLATE_BITS) + e),
             )
         )
 
@@ -163,21 +166,24 @@ def find_licences(documents: DataFrame, templates: list[Template] | None = None)
     )
     run = lambda start, n: F.transform(F.sequence(start, start + n - 1), lambda i: F.get("words", i))
 
+    start = lambda found: F.shiftright(found, TEMPLATE_BITS).cast("int")
+    template_of = lambda found: F.get(details, found.bitwiseAND(F.lit((1 << TEMPLATE_BITS) - 1)).cast("int"))
+
     def place(found: Column) -> Column:
-        template = F.get(details, found["template"])
+        template = template_of(found)
         equal = F.zip_with(
-            run(found["start"], F.size(template["text"])), template["text"], lambda a, b: F.coalesce(a == b, F.lit(False))
+            run(start(found), F.size(template["text"])), template["text"], lambda a, b: F.coalesce(a == b, F.lit(False))
         )
         return F.struct(
-            found["start"].alias("start"),
+            start(found).alias("start"),
             template["label"].alias("label"),
             template["base"].alias("base"),
             (F.size(F.filter(equal, lambda e: e)) / F.size(template["text"])).alias("share"),
         )
 
     def has_key(found: Column) -> Column:
-        template = F.get(details, found["template"])
-        return run(found["start"] + template["key_at"], F.size(template["key"])) == template["key"]
+        template = template_of(found)
+        return run(start(found) + template["key_at"], F.size(template["key"])) == template["key"]
 
     return rows.select(
         "doc_id",

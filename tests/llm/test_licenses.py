@@ -37,6 +37,15 @@ def test_altered_sentence_keeps_its_label(spark):
     assert row.places[0].share == pytest.approx(14 / 20)
 
 
+def test_very_long_text_of_notices(spark):
+    """Five megabytes of notices: time must not grow with the square of them."""
+    notice = "This is released under the MIT license, not CC BY-NC. "
+    row = find_licences(spark.createDataFrame([(1, notice * 95_000)], "doc_id long, text string")).selectExpr(
+        "n_words", "size(places) AS places", "size(array_distinct(places.start)) AS starts"
+    ).first()
+    assert tuple(row) == (11 * 95_000, 2 * 95_000, 2 * 95_000)
+
+
 def test_templates_hold_their_key_phrases(spark):
     for t in TEMPLATES:
         at, key = _key_start(t), t.key.split()
