@@ -97,3 +97,8 @@ def test_sketched_counts_are_zero_without_values(spark):
         ("a", 0, 0.0, None), ("b", 0, 0.0, None)]
     empty = profiling.profile(spark.createDataFrame([], "a string"), "t", "exact").collect()
     assert [(r["filas"], r["distintos"]) for r in empty] == [(0, 0)]
+
+
+def test_estimates_take_one_scan_per_table(spark, sf001):
+    plan = profiles.approx_profile_tables(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == len(profiles.SPENDING_TABLES)
