@@ -30,8 +30,10 @@ from cartera.sources.tables import read_table
 # How texts are split before merging; L, N and S stand for the letters, numbers
 # and white space that the tiktoken library knows.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?[L]+| ?[N]+| ?[^SLN]+|[S]+(?![^S])|[S]+"
-# Distinct segments whose ids a worker keeps, as in other encoders.
-KEPT_SEGMENTS = 200_000
+# Distinct segments whose ids a worker keeps.
+KEPT_SEGMENTS = 100_000
+# Places that enter the index at once; bounds a task's memory.
+NOTED_PLACES = 500_000
 
 
 @lru_cache
@@ -117,7 +119,8 @@ class BytePairModel:
                     heappush(ranks, rank)
                 places[rank].append(left[a:b])
 
-        note(np.arange(1, len(parts) - 1))
+        for start in range(1, len(parts) - 1, NOTED_PLACES):
+            note(np.arange(start, min(start + NOTED_PLACES, len(parts) - 1)))
         while ranks:
             rank = heappop(ranks)
             left = np.concatenate(places.pop(rank))
@@ -216,7 +219,7 @@ def decode_byte_pairs(encoded: DataFrame, model: str) -> DataFrame:
     """Add the ``content`` of each row's ``ids``, as bytes of UTF-8, to ``doc_id, ids``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "ids"):
             content = pa.array(load_model(model).decode(batch["ids"]), pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], content], ["doc_id", "ids", "content"])
 
@@ -236,6 +239,7 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decode_byte_pairs(encode_byte_pairs(read_table(spark, sf_dir, "documents"), model), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        # Written as JSON, the ids are joined without a string for each.
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")).cast("binary"), 256).alias("ids_sha256"),
         F.sha2("content", 256).alias("decoded_sha256"),
     )

@@ -14,12 +14,15 @@ SLICE_BYTES = 8_000_000
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``SLICE_BYTES`` of text.
+    """Cut record batches so that each holds about ``SLICE_BYTES`` of text, or of
+    token ids given as lists.
 
     A single longer text stays whole, in a slice of its own.
     """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        ids = pa.types.is_list(batch[column].type)
+        sizes = pc.multiply(pc.list_value_length(batch[column]), 4) if ids else pc.binary_length(batch[column])
+        sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False)
         start, total = 0, 0
         for i, size in enumerate(sizes.tolist()):
             if total and total + size > SLICE_BYTES:
