@@ -13,12 +13,15 @@ from cartera.session import new_work_dir
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below ``spark.checkpoint.dir``.
 
-    A session without that setting runs on one machine, so a new local folder
-    becomes its checkpoint directory.
+    Without that setting, a session on one machine gets a new local folder as its
+    checkpoint directory; on a cluster, whose executors could not reach that, it
+    is an error.
     """
     try:
         return new_work_dir(spark, label)
     except RuntimeError:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise
         local = spark.sparkContext.getCheckpointDir()
         if local is None:
             local = tempfile.mkdtemp(prefix="cartera-")
