@@ -16,9 +16,15 @@ def with_month(rachas: DataFrame) -> DataFrame:
     return rachas.withColumn(MONTH, F.date_format(parse_date("corte_mes"), "yyyy-MM"))
 
 
+def _gathered(dated: DataFrame) -> DataFrame:
+    """Bring each month's rows together, in as many tasks as their size asks for,
+    so that not every task writes a file into every month."""
+    return dated.hint("rebalance", MONTH)
+
+
 def write_history(rachas: DataFrame, path: str) -> None:
     """Store a whole history below ``path``, one folder per month."""
-    with_month(rachas).write.mode("errorifexists").partitionBy(MONTH).parquet(path)
+    _gathered(with_month(rachas)).write.mode("errorifexists").partitionBy(MONTH).parquet(path)
 
 
 def replace_months(extract: DataFrame, path: str) -> None:
@@ -33,8 +39,7 @@ def replace_months(extract: DataFrame, path: str) -> None:
         raise ValueError(f"the extract reads {path!r}, the history it would replace")
     unread = F.raise_error(F.concat(F.lit("cut-off is no date: "), F.coalesce("corte_mes", F.lit("NULL"))))
     (
-        with_month(extract)
-        .withColumn(MONTH, F.coalesce(MONTH, unread.cast("string")))
+        _gathered(with_month(extract).withColumn(MONTH, F.coalesce(MONTH, unread.cast("string"))))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH)
