@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartera.operators import keys, profiling, quality
 from cartera.plans.sqlparts import parse_date_sql
-from cartera.sinks import catalog
+from cartera.sinks import catalog, summaries
 from cartera.sources.tables import DOMAIN_TABLES, read_table
 
 SPENDING_TABLES = ["clientes", "transacciones", "categorias_consumo"]
@@ -77,6 +77,17 @@ def key_discovery(spark: SparkSession, folder: str, tolerancia: float = keys.TOL
     return spark.createDataFrame(found, "tabla string, columnas string, determina string, excepciones long")
 
 
+def monthly_profile_rollup(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Purchases of the last twelve months, profiled for every month.
+
+    Monthly summaries are kept under ``path`` (by default under the warehouse);
+    only those of months whose purchases changed are written again.
+    """
+    path = path or catalog.default_location(spark, "resumen_transacciones")
+    summaries.renew_summaries(read_table(spark, folder, "transacciones"), path)
+    return summaries.rolling_profiles(summaries.read_summaries(spark, path))
+
+
 def transaction_id_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
     """Non-null transaction numbers beside distinct ones."""
     return profiling.check_unique(read_table(spark, folder, "transacciones"), "id_transaccion")
