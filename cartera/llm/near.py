@@ -1,6 +1,6 @@
 """Near-duplicate documents by b-bit MinHash.
 
-A document is the set of its distinct runs of four words.  The smallest values
+A document is the set of its distinct runs of a few words.  The smallest values
 of many hash functions over that set are kept; groups of them in full form the
 band keys that bring similar documents together, and their low bits form a
 small signature whose equal entries, corrected for chance, estimate the
@@ -24,7 +24,7 @@ from cartera.llm.storage import stored
 from cartera.llm.words import WindowHashes, hash_words, lists, slices, split_words
 from cartera.sources.tables import read_table
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 # Two documents are linked when they share this percentage of their shingles.
 SIMILAR_PERCENT = 80
 # 32 bands of 4 hashes each: a pair of similarity 0.8 shares no band with a
@@ -44,17 +44,17 @@ _BAND_FACTORS = _RNG.integers(1, 2**63, BAND_ROWS, np.uint64) | np.uint64(1)
 _BAND_SHIFTS = _RNG.integers(0, 2**63, BANDS, np.uint64)
 
 
-def _shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text, and their bounds.
 
-    A text with fewer than four words has its whole sequence as one shingle.
+    A text with fewer words than a shingle has its whole sequence as one shingle.
     """
     bounds, codes, vocabulary = split_words(texts)
     windows = WindowHashes(hash_words(pc.ascii_lower(vocabulary))[codes])
-    by_length = [windows.of(n) for n in range(1, SHINGLE_WORDS + 1)]
+    by_length = [windows.of(n) for n in range(1, shingle_words + 1)]
     found = []
     for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-        n = min(end - start, SHINGLE_WORDS)
+        n = min(end - start, shingle_words)
         found.append(np.unique(by_length[n - 1][start : end - n + 1]) if n else np.zeros(0, np.uint64))
     sizes = np.cumsum([0, *map(len, found)])
     return np.concatenate([np.zeros(0, np.uint64), *found]), sizes
@@ -93,27 +93,30 @@ def _least_estimate() -> float:
     return similar - SLACK * np.sqrt(equal * (1 - equal) / HASHES) / (1 - chance)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        values, bounds = _shingle_sets(batch["text"])
-        filled = np.flatnonzero(np.diff(bounds))
-        minima = _minima(values, bounds[filled]) if len(filled) else np.zeros((0, HASHES), np.uint32)
-        keys = (minima.reshape(-1, BANDS, BAND_ROWS) * _BAND_FACTORS).sum(axis=2, dtype=np.uint64) + _BAND_SHIFTS
-        keys ^= keys >> np.uint64(31)
-        digests = [hashlib.blake2b(values[bounds[i] : bounds[i + 1]], digest_size=16).digest() for i in filled]
-        row = np.full(batch.num_rows, -1)
-        row[filled] = np.arange(len(filled))
-        at = pa.array(row, mask=row < 0)
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch["doc_id"],
-                pa.array(np.diff(bounds)),
-                pa.array(digests, pa.binary()).take(at),
-                lists(keys.view(np.int64).ravel(), np.arange(len(filled) + 1) * BANDS).take(at),
-                pa.array([s.tobytes() for s in _packed(minima)], pa.binary()).take(at),
-            ],
-            ["doc_id", "n_shingles", "set_id", "bands", "signature"],
-        )
+def _sign(shingle_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            values, bounds = _shingle_sets(batch["text"], shingle_words)
+            filled = np.flatnonzero(np.diff(bounds))
+            minima = _minima(values, bounds[filled]) if len(filled) else np.zeros((0, HASHES), np.uint32)
+            keys = (minima.reshape(-1, BANDS, BAND_ROWS) * _BAND_FACTORS).sum(axis=2, dtype=np.uint64) + _BAND_SHIFTS
+            keys ^= keys >> np.uint64(31)
+            digests = [hashlib.blake2b(values[bounds[i] : bounds[i + 1]], digest_size=16).digest() for i in filled]
+            row = np.full(batch.num_rows, -1)
+            row[filled] = np.arange(len(filled))
+            at = pa.array(row, mask=row < 0)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch["doc_id"],
+                    pa.array(np.diff(bounds)),
+                    pa.array(digests, pa.binary()).take(at),
+                    lists(keys.view(np.int64).ravel(), np.arange(len(filled) + 1) * BANDS).take(at),
+                    pa.array([s.tobytes() for s in _packed(minima)], pa.binary()).take(at),
+                ],
+                ["doc_id", "n_shingles", "set_id", "bands", "signature"],
+            )
+
+    return run
 
 
 def _forest(ids: np.ndarray, signatures: np.ndarray, sizes: np.ndarray, linked) -> tuple[np.ndarray, np.ndarray]:
@@ -160,30 +163,34 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*links, strict=True)], ["a", "b"])
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirmed(shingle_words: int):
     """Links within each part that hold on the full sets."""
-    for table, bounds in whole_groups(batches, "part"):
-        ids, signatures, sizes = _members(table)
-        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-            values, cuts = _shingle_sets(table["text"].slice(a, b - a).combine_chunks())
 
-            def linked(i: int, j: int, values=values, cuts=cuts) -> bool:
-                x, y = values[cuts[i] : cuts[i + 1]], values[cuts[j] : cuts[j + 1]]
-                both = len(x) + len(y)
-                at = np.minimum(np.searchsorted(x, y), len(x) - 1)
-                shared = int(np.count_nonzero(x[at] == y))
-                return 100 * shared >= SIMILAR_PERCENT * (both - shared)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in whole_groups(batches, "part"):
+            ids, signatures, sizes = _members(table)
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                values, cuts = _shingle_sets(table["text"].slice(a, b - a).combine_chunks(), shingle_words)
+
+                def linked(i: int, j: int, values=values, cuts=cuts) -> bool:
+                    x, y = values[cuts[i] : cuts[i + 1]], values[cuts[j] : cuts[j + 1]]
+                    both = len(x) + len(y)
+                    at = np.minimum(np.searchsorted(x, y), len(x) - 1)
+                    shared = int(np.count_nonzero(x[at] == y))
+                    return 100 * shared >= SIMILAR_PERCENT * (both - shared)
+
+                found = _forest(ids[a:b], signatures[a:b], sizes[a:b], linked)
+                if len(found[0]):
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["a", "b"])
 
-            found = _forest(ids[a:b], signatures[a:b], sizes[a:b], linked)
-            if len(found[0]):
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["a", "b"])
+    return run
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Group documents that share at least 80 percent of their word shingles.
 
     Words are the runs of characters other than ASCII white space, with A-Z
-    lower-cased; shingles are runs of four words, or the whole text if it is
+    lower-cased; shingles are runs of ``shingle_words`` words, or the whole text if it is
     shorter.  Documents without words are linked with nothing.  Groups follow
     links: a document belongs to every document it can reach.
 
@@ -194,7 +201,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(
         documents.mapInArrow(
-            _sign, "doc_id long, n_shingles long, set_id binary, bands array<long>, signature binary"
+            _sign(shingle_words), "doc_id long, n_shingles long, set_id binary, bands array<long>, signature binary"
         ),
         "near-signatures",
     )
@@ -237,7 +244,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         suspects.join(loads, "component").join(documents, "doc_id"), "component", "doc_id", blocks
     ).select("part", "doc_id", "n_shingles", "signature", "text")
     groups = connected_components(
-        checked.repartition("part").sortWithinPartitions("part").mapInArrow(_confirmed, "a long, b long")
+        checked.repartition("part").sortWithinPartitions("part").mapInArrow(_confirmed(shingle_words), "a long, b long")
     )
 
     component = F.coalesce("component", "first_id", "doc_id")
@@ -250,5 +257,5 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The near-duplicate group of every document."""
-    return near_duplicates(read_table(spark, sf_dir, "documents"))
+    """The near-duplicate group of every document, by runs of four words."""
+    return near_duplicates(read_table(spark, sf_dir, "documents"), shingle_words=4)

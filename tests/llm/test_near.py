@@ -4,15 +4,15 @@ from cartera.llm.components import connected_components
 from cartera.llm.near import near_duplicates
 
 
-def shingles(text):
+def shingles(text, n):
     words = (text or "").encode().lower().split()
     if not words:
         return set()
-    return {tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))}
+    return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))}
 
 
-def brute_force(rows):
-    sets = {i: shingles(t) for i, t in rows}
+def brute_force(rows, n):
+    sets = {i: shingles(t, n) for i, t in rows}
     root = {i: i for i in sets}
 
     def find(i):
@@ -43,8 +43,9 @@ def test_groups_match_all_pairs(spark):
             rows.append((rng.randrange(2) * 1000 + len(rows), text.upper() if rng.random() < 0.1 else text))
     rows += [(5000, None), (5001, ""), (5002, " \n"), (5003, "one"), (5004, "One"), (5005, "É"), (5006, "é")]
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(df).collect()}
-    assert got == brute_force(rows)
+    for n in (4, 5):
+        got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(df, n).collect()}
+        assert got == brute_force(rows, n)
 
 
 def test_every_two_rows_of_a_large_group_meet(spark):
