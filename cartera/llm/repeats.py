@@ -1,9 +1,9 @@
 """Removing passages that repeat across documents.
 
 A passage is a window of consecutive words.  Windows are compared level by
-level: first windows of half the wanted length, and only where such a window
-occurs in several documents is it extended to twice its length and compared
-again.  The half-length windows compared are those whose hash is the smallest
+level: first short ones, and only where such a window occurs in several documents
+are windows of twice its length compared, until the wanted length is reached or
+none is left.  The shorter windows compared are those whose hash is the smallest
 within some full window around them.  Which ones these are depends only on the
 words of that full window, so two equal full windows always share one, and a
 repeat cannot be missed although few windows are shuffled.
@@ -25,6 +25,8 @@ from cartera.sources.tables import read_table
 
 # Words in a passage that counts as repeated.
 PASSAGE_WORDS = 50
+# Words in the windows compared first, at least.
+SHORTEST = 25
 
 _SECOND_BASE = 0xC2B2AE3D27D4EB4F
 
@@ -48,25 +50,36 @@ def _window_starts(bounds: np.ndarray, width: int) -> np.ndarray:
     return np.cumsum(fits)[:-1] > 0
 
 
-def _anchors(hashes: WindowHashes, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the half windows that stand for full windows."""
-    half = width // 2
-    inner, reach = hashes.of(half), width - half + 1
+def _levels(width: int, shortest: int) -> list[int]:
+    """Lengths of the windows compared, each about twice the one before."""
+    lengths = [width]
+    while -(-lengths[0] // 2) >= shortest:
+        lengths.insert(0, -(-lengths[0] // 2))
+    return lengths
+
+
+def _anchors(hashes: WindowHashes, full: np.ndarray, width: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of the shorter windows that stand for full windows.
+
+    ``full`` tells at which words a full window to look at starts.
+    """
+    inner, reach = hashes.of(length), width - length + 1
     if len(inner) < reach:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     lowest = _sliding(inner, reach, np.minimum)
-    lowest[~_window_starts(bounds, width)[: len(lowest)]] = 0
+    lowest[~full[: len(lowest)]] = 0
     edge = np.zeros(reach - 1, np.uint64)
     highest = _sliding(np.concatenate((edge, lowest, edge)), reach, np.maximum)
     chosen = np.flatnonzero((highest == inner) & (inner > 0))
     return chosen, inner[chosen]
 
 
-def _fingerprint(width: int):
+def _fingerprint(width: int, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             bounds, codes, vocabulary = split_words(batch["text"])
-            at, anchors = _anchors(WindowHashes(hash_words(vocabulary)[codes]), bounds, width)
+            hashes = WindowHashes(hash_words(vocabulary)[codes])
+            at, anchors = _anchors(hashes, _window_starts(bounds, width), width, length)
             cuts = np.searchsorted(at, bounds)
             row = np.repeat(np.arange(batch.num_rows), np.diff(cuts))
             yield pa.RecordBatch.from_arrays(
@@ -87,25 +100,29 @@ def _sha256(words: list[bytes]) -> str:
     return hashlib.sha256(b" ".join(words)).hexdigest()
 
 
-def _full_windows(width: int):
-    """Hashes of the full windows around the half windows found repeated."""
-    half = width // 2
+def _around(batch: pa.RecordBatch, bounds: np.ndarray, width: int, length: int) -> np.ndarray:
+    """Whether a full window starts at each word that holds one of the windows of
+    ``length`` words found repeated."""
+    offsets = batch["starts"].offsets.to_numpy()
+    row = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+    at = bounds[row] + batch["starts"].flatten().to_numpy(zero_copy_only=False)
+    near = np.zeros(bounds[-1] + 1, np.int32)
+    np.add.at(near, np.maximum(at - (width - length), bounds[row]), 1)
+    np.add.at(near, at + 1, -1)
+    return (np.cumsum(near)[:-1] > 0) & _window_starts(bounds, width)
+
+
+def _extended(width: int, length: int, longer: int):
+    """Windows of ``longer`` words that stand for the full windows around those of
+    ``length`` words found repeated; at the last level, these full windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             bounds, codes, vocabulary = split_words(batch["text"])
             words = hash_words(vocabulary)[codes]
-            starts = batch["starts"]
-            offsets = starts.offsets.to_numpy()
-            row = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
-            at = bounds[row] + starts.flatten().to_numpy(zero_copy_only=False)
-            near = np.zeros(len(words) + 1, np.int32)
-            np.add.at(near, np.maximum(at - (width - half), bounds[row]), 1)
-            np.add.at(near, at + 1, -1)
-            chosen = np.flatnonzero((np.cumsum(near)[:-1] > 0) & _window_starts(bounds, width))
+            chosen, first = _anchors(WindowHashes(words), _around(batch, bounds, width, length), width, longer)
             row = np.searchsorted(bounds, chosen, side="right") - 1
-            first = WindowHashes(words).of(width)[chosen]
-            second = WindowHashes(words, _SECOND_BASE).of(width)[chosen]
+            second = WindowHashes(words, _SECOND_BASE).of(longer)[chosen]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"].take(pa.array(row)),
@@ -141,13 +158,24 @@ def _cut(width: int):
     return run
 
 
-def remove_repeats(documents: DataFrame, width: int = PASSAGE_WORDS) -> DataFrame:
+def _repeated(windows: DataFrame, label: str) -> DataFrame:
+    """Windows that occur in several documents, with the first of these.
+
+    They are written, so that the join with them has a shuffle of its own, whose
+    large partitions Spark can split.
+    """
+    found = windows.groupBy("first", "second").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    return stored(found.where("low < high").select("first", "second", "low"), label)
+
+
+def remove_repeats(documents: DataFrame, width: int = PASSAGE_WORDS, shortest: int = SHORTEST) -> DataFrame:
     """Cut every passage that an earlier document already has.
 
     Words are the runs of characters other than ASCII white space.  A word goes
     when a window of ``width`` consecutive words covers it whose word sequence
     also starts in a document with a smaller ``doc_id``; windows are judged on
-    the input, not on what is left.  ``width`` is even.
+    the input, not on what is left.  Windows are first compared at ``shortest``
+    words or a little more, which changes the work but not the result.
 
     Returns ``doc_id, n_words, n_removed, words_sha256`` (of all words joined by
     one space) and ``kept_text``, which is NULL where nothing was removed.  NULL
@@ -155,9 +183,10 @@ def remove_repeats(documents: DataFrame, width: int = PASSAGE_WORDS) -> DataFram
     """
     documents = documents.select("doc_id", "text")
     kind = documents.schema["doc_id"].dataType.simpleString()
+    length, *longer = _levels(width, shortest)
     prints = stored(
         documents.mapInArrow(
-            _fingerprint(width),
+            _fingerprint(width, length),
             f"doc_id {kind}, n_words long, words_sha256 string, starts array<int>, anchors array<long>",
         ),
         "passage-anchors",
@@ -171,31 +200,22 @@ def remove_repeats(documents: DataFrame, width: int = PASSAGE_WORDS) -> DataFram
         prints.select("doc_id", "n_words", "words_sha256").join(firsts, "words_sha256"), "passage-classes"
     )
     first_ids = classes.where("doc_id = first_id AND n_words >= " + str(width)).select("doc_id")
-    anchors = (
+    windows = (
         prints.select("doc_id", F.arrays_zip("starts", "anchors").alias("found"))
         .join(first_ids, "doc_id", "left_semi")
         .select("doc_id", F.inline("found"))
+        .select("doc_id", F.col("starts").alias("start"), F.col("anchors").alias("first"), F.lit(0).alias("second"))
     )
-    # Written, so that the join below has a shuffle of its own, whose large
-    # partitions Spark can split.
-    repeated = stored(
-        anchors.groupBy("anchors")
-        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-        .where("low < high")
-        .select("anchors"),
-        "passage-repeated",
-    )
-    candidates = anchors.join(repeated, "anchors", "left_semi").groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
-    suspects = stored(documents.join(candidates, "doc_id"), "passage-candidates")
-
-    windows = suspects.mapInArrow(_full_windows(width), f"doc_id {kind}, start int, first long, second int")
-    origins = stored(
-        windows.groupBy("first", "second")
-        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-        .where("low < high")
-        .select("first", "second", "low"),
-        "passage-origins",
-    )
+    suspects = documents
+    origins = _repeated(windows, "passage-origins")
+    for next_length in longer:
+        if origins.isEmpty():
+            break
+        candidates = windows.join(origins, ["first", "second"], "left_semi").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+        suspects = stored(suspects.select("doc_id", "text").join(candidates, "doc_id"), "passage-candidates")
+        found = suspects.mapInArrow(_extended(width, length, next_length), f"doc_id {kind}, start int, first long, second int")
+        windows, length = stored(found, "passage-windows"), next_length
+        origins = _repeated(windows, "passage-origins")
     repeats = (
         windows.join(origins, ["first", "second"])
         .where("doc_id > low")

@@ -39,8 +39,8 @@ def test_matches_a_brute_force_search(spark):
     rows += [(900, None), (901, ""), (902, "   \n"), (903, "aa " * 60), (904, "aa " * 61), (905, "ü ñ " * 30)]
     rows += [(906 + i, rows[5][1]) for i in range(4)]
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    for width in (8, 10, 50):
-        assert result(remove_repeats(df, width)) == brute_force(rows, width)
+    for width, shortest in ((8, 4), (10, 5), (50, 25), (32, 4), (51, 6), (7, 25)):
+        assert result(remove_repeats(df, width, shortest)) == brute_force(rows, width)
 
 
 def test_empty_table_and_clashing_columns(spark):
