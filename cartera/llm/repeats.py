@@ -213,8 +213,9 @@ def remove_repeats(documents: DataFrame, width: int = PASSAGE_WORDS, shortest: i
             break
         candidates = windows.join(origins, ["first", "second"], "left_semi").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
         suspects = stored(suspects.select("doc_id", "text").join(candidates, "doc_id"), "passage-candidates")
-        found = suspects.mapInArrow(_extended(width, length, next_length), f"doc_id {kind}, start int, first long, second int")
-        windows, length = stored(found, "passage-windows"), next_length
+        # Found twice, as finding windows costs less than writing them.
+        windows = suspects.mapInArrow(_extended(width, length, next_length), f"doc_id {kind}, start int, first long, second int")
+        length = next_length
         origins = _repeated(windows, "passage-origins")
     repeats = (
         windows.join(origins, ["first", "second"])
