@@ -111,6 +111,17 @@ def test_batch_split_over_files_and_triggers_is_complete(spark, tmp):
     assert_same_rows(purchases.appended_batches(spark, target), [tuple(r) for r in t.collect()])
 
 
+def test_batch_of_several_files_is_written_once(spark, tmp):
+    t = frame(spark, TRANSACCIONES, TRANSACCIONES_SCHEMA)
+    landing, target, cp = (os.path.join(tmp, p) for p in ("landing", "target", "cp"))
+    t.repartition(3).write.parquet(os.path.join(landing, "lote_unico"))
+    q = purchases.start_batch_append(spark, landing, t.schema, target, cp, batches_per_trigger=1)
+    q.processAllAvailable()
+    q.stop()
+    assert [n for n in os.listdir(os.path.join(cp, "commits")) if n.isdigit()] == ["0"]
+    assert_same_rows(purchases.appended_batches(spark, target), [tuple(r) for r in t.collect()])
+
+
 def test_quarantine_stream_routes_every_row_once(spark, tmp):
     from cartera.operators.quality import classify_purchases
 
