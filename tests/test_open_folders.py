@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from cartera.sinks import catalog
+from cartera.streaming import changelog
 
 SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -29,3 +30,12 @@ def test_split_tables(spark, tmp_path, open_while_writing):
     assert open_while_writing[0] >= 2
     assert sorted(r.id for r in spark.table("abierta_a").collect()) == [0, 3, 6, 9]
     assert spark.table("abierta_b").count() == 6
+
+
+def test_batches(spark, tmp_path, open_while_writing):
+    df = spark.range(10).selectExpr("id", "if(id % 3 = 0, 'a', 'b') AS destino")
+    for _ in range(2):  # a repeated batch replaces itself
+        changelog.write_batch(df, 3, str(tmp_path / "t"), by=("destino",))
+    assert min(open_while_writing) >= 2
+    rows = spark.read.parquet(str(tmp_path / "t")).collect()
+    assert sorted((r.id, r.destino, r.lote) for r in rows) == [(i, "b" if i % 3 else "a", 3) for i in range(10)]
