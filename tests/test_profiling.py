@@ -102,3 +102,11 @@ def test_sketched_counts_are_zero_without_values(spark):
 def test_estimates_take_one_scan_per_table(spark, sf001):
     plan = profiles.approx_profile_tables(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == len(profiles.SPENDING_TABLES)
+
+
+def test_distinct_counts_do_not_hold_whole_rows(spark, capsys):
+    df = spark.createDataFrame([(1, 5, "a", None), (1, 6, "b", None), (None, 7, "b", None)], "a long, b long, c string, d int")
+    profiled = profiling.profile(df, "t", "exact")
+    assert {r.columna: r.distintos for r in profiled.collect()} == {"a": 1, "b": 3, "c": 2, "d": 0}
+    profiled.explain()
+    assert "Expand" not in capsys.readouterr().out
