@@ -177,3 +177,20 @@ def test_csv_landings_stream_like_parquet(spark, tmp):
     q.stop()
     got = purchases.current_top_categories(spark, changes, c)
     assert_same_rows(got, [tuple(r) for r in ranking.top_categories(c, t, k).collect()])
+
+
+def test_counts_add_up_without_state_also_after_a_snapshot(spark, tmp):
+    c = frame(spark, CLIENTES, CLIENTES_SCHEMA)
+    t = frame(spark, TRANSACCIONES, TRANSACCIONES_SCHEMA)
+    k = frame(spark, CATEGORIAS, CATEGORIAS_SCHEMA)
+    source, changes = os.path.join(tmp, "src"), os.path.join(tmp, "changes")
+    for _ in range(3):  # every key comes back in each batch
+        t.coalesce(1).write.mode("append").parquet(source)
+        stream = purchases.read_purchase_stream(spark, source, t.schema)
+        query = purchases.start_purchase_counts(stream, k, changes, os.path.join(tmp, "cp"))
+        query.processAllAvailable()
+        query.stop()
+        assert not any(p["stateOperators"] for p in query.recentProgress)
+        purchases.compact_counts(spark, changes)
+    got = purchases.current_top_categories(spark, changes, c)
+    assert_same_rows(got, [tuple(r) for r in ranking.top_categories(c, t.union(t).union(t), k).collect()])
