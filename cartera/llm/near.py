@@ -36,6 +36,8 @@ LOW_BITS = 4
 SLACK = 5.5
 # Documents, and shingles, that one block of a group holds.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 2_000, 4_000_000
+# Bytes of text signed at once; its hashes take several times as much.
+SIGNED_BYTES = 2_000_000
 
 _RNG = np.random.default_rng(20_011)
 _FACTORS = _RNG.integers(1, 2**32, HASHES, np.uint32) | np.uint32(1)
@@ -50,12 +52,14 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.n
     A text with fewer words than a shingle has its whole sequence as one shingle.
     """
     bounds, codes, vocabulary = split_words(texts)
-    windows = WindowHashes(hash_words(pc.ascii_lower(vocabulary))[codes])
-    by_length = [windows.of(n) for n in range(1, shingle_words + 1)]
+    words = hash_words(pc.ascii_lower(vocabulary))[codes]
+    shingles = WindowHashes(words).of(shingle_words)
     found = []
     for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-        n = min(end - start, shingle_words)
-        found.append(np.unique(by_length[n - 1][start : end - n + 1]) if n else np.zeros(0, np.uint64))
+        if end - start >= shingle_words:
+            found.append(np.unique(shingles[start : end - shingle_words + 1]))
+        else:
+            found.append(WindowHashes(words[start:end]).of(end - start) if end > start else np.zeros(0, np.uint64))
     sizes = np.cumsum([0, *map(len, found)])
     return np.concatenate([np.zeros(0, np.uint64), *found]), sizes
 
@@ -95,7 +99,7 @@ def _least_estimate() -> float:
 
 def _sign(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SIGNED_BYTES):
             values, bounds = _shingle_sets(batch["text"], shingle_words)
             filled = np.flatnonzero(np.diff(bounds))
             minima = _minima(values, bounds[filled]) if len(filled) else np.zeros((0, HASHES), np.uint32)

@@ -13,11 +13,15 @@ import xxhash
 SLICE_BYTES = 8_000_000
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``SLICE_BYTES`` of text, or of
+def slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``most`` bytes of text, or of
     token ids given as lists.
 
-    A single longer text stays whole, in a slice of its own.
+    A single longer text stays whole, in a slice of its own.  After the last one,
+    memory that Arrow no longer needs goes back to the system, as the worker
+    stays for later tasks.
     """
     for batch in batches:
         ids = pa.types.is_list(batch[column].type)
@@ -25,12 +29,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False)
         start, total = 0, 0
         for i, size in enumerate(sizes.tolist()):
-            if total and total + size > SLICE_BYTES:
+            if total and total + size > most:
                 yield batch.slice(start, i - start)
                 start, total = i, 0
             total += size
         if start < batch.num_rows:
             yield batch.slice(start)
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

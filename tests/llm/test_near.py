@@ -1,7 +1,10 @@
 import random
+import tracemalloc
+
+import pyarrow as pa
 
 from cartera.llm.components import connected_components
-from cartera.llm.near import near_duplicates
+from cartera.llm.near import _shingle_sets, near_duplicates
 
 
 def shingles(text, n):
@@ -68,3 +71,14 @@ def test_components_of_a_long_chain(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string, part int, size int")).count() == 0
+
+
+def test_memory_for_shingles_does_not_follow_their_length():
+    texts = pa.array([" ".join(f"w{i % 997}" for i in range(1000))] * 300)
+    peaks = []
+    for n in (1, 8):
+        tracemalloc.start()
+        _shingle_sets(texts, n)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.3 * peaks[0]
